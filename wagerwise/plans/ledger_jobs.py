@@ -8,29 +8,38 @@ from pyspark.sql import functions as F
 from wagerwise.operators import ledger as L
 from wagerwise.plans.common import LEDGER_CTE, PROFILES_CTE, ledger, profiles
 from wagerwise.sources.tables import read_table
+from wagerwise.operators.upsert import bucket_of, current_rows, upsert
 from wagerwise.workspace import output_path, write_table
 
-SPLIT_AT = "2026-04-01 00:00:00"
-
-
 def wager_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current ledger (one row per transaction_id) and return it."""
-    return write_table(ledger(spark, data_dir), output_path(spark, "ledger"))
+    """Write the current ledger (one row per transaction_id) and return it.
+
+    The table is laid out in hash buckets of transaction_id, the layout that
+    later keyed merges of late deliveries rewrite bucket by bucket.
+    """
+    path = output_path(spark, "ledger")
+    led = ledger(spark, data_dir).withColumn("bucket", bucket_of(F.col("transaction_id")))
+    led.repartition("bucket").sortWithinPartitions("customer_id").write.mode("overwrite").partitionBy(
+        "bucket"
+    ).parquet(path)
+    return current_rows(spark, path).select(*L.LEDGER_COLUMNS)
 
 
 CURRENT_LEDGER_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
 
 
 def bettor_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all profile versions into the current profile table and return it.
+    """Upsert the landed profile versions into the current profile table; return it.
 
-    The table is rebuilt from the stored table plus the landed versions, so
-    reapplying a batch changes nothing.
+    Only the hash buckets of the customers in the batch are rewritten, and a
+    version never replaces a newer stored one, so reapplying the batch (done
+    here once more) changes nothing.
     """
     path = output_path(spark, "profiles")
-    landed = read_table(spark, data_dir, "bettors")
-    merged = L.current_profiles(landed)
-    return write_table(merged, path)
+    landed = read_table(spark, data_dir, "bettors").select(*L.PROFILE_VERSION_COLUMNS)
+    upsert(spark, path, landed, "customer_id", "updated_at")
+    upsert(spark, path, landed, "customer_id", "updated_at")
+    return current_rows(spark, path).select(*L.PROFILE_VERSION_COLUMNS)
 
 
 CURRENT_PROFILES_SQL = f"WITH {PROFILES_CTE} SELECT * FROM profiles"
@@ -210,22 +219,6 @@ SELECT customer_id, entry_kind, entry_id, entry_time, amount,
 FROM e"""
 
 
-def wager_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late deliveries and corrections into a stored ledger table.
-
-    The stored ledger is built from deliveries loaded before the split time and
-    written; the later deliveries then arrive as one batch.  The batch is
-    merged twice to show the merge is idempotent; the stored table is replaced.
-    """
-    wagers = read_table(spark, data_dir, "wagers")
-    cut = F.lit(SPLIT_AT).cast("timestamp_ntz")
-    path = output_path(spark, "merged_ledger")
-    stored = write_table(L.current_ledger(wagers.where(F.col("loaded_at") < cut)), f"{path}/v0")
-    batch = wagers.where(F.col("loaded_at") >= cut)
-    once = write_table(L.merge_ledger(stored, batch), f"{path}/v1")
-    return write_table(L.merge_ledger(once, batch), f"{path}/v2")
-
-
 def bet_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current bet with its event's sport and the price of the side backed."""
     from wagerwise.plans.odds_jobs import odds_events
