@@ -24,6 +24,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagerwise.workspace import cut_lineage
+
 DEFAULT_ACCURACY = 200_000
 MAX_CANDIDATES = 2_000_000
 
@@ -46,7 +48,9 @@ def exact_quantiles(
     Nulls are ignored; a column without values gives ``None`` quantiles.
     """
     names = list(columns)
-    vals = df.select(*[columns[n].cast("double").alias(f"c{i}") for i, n in enumerate(names)])
+    # Several passes follow: materialise the projected columns once (in the
+    # shared checkpoint folder) instead of recomputing the input plan per pass.
+    vals = cut_lineage(df.select(*[columns[n].cast("double").alias(f"c{i}") for i, n in enumerate(names)]))
     delta = 3.0 / accuracy
     wanted = []
     for p in probs:
