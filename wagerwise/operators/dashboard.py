@@ -177,3 +177,13 @@ def churn_by_driver_band(
         .groupBy("_b.driver", "_b.band")
         .agg(F.count(F.lit(1)).alias("customers"), F.avg("_y").alias("churn_rate"))
     )
+
+
+def key_factors(weights: Sequence[tuple[str, float]] | None = None, top: int = 15, spark=None) -> DataFrame:
+    """The score's drivers ranked by absolute weight on standardised features."""
+    from wagerwise.functions.constants import SCORE_WEIGHTS
+
+    weights = list(weights or SCORE_WEIGHTS)
+    order = sorted(enumerate(weights), key=lambda x: (-abs(x[1][1]), x[0]))[:top]
+    rows = [(r + 1, name, abs(float(w)), "raises risk" if w > 0 else "lowers risk") for r, (_, (name, w)) in enumerate(order)]
+    return spark.createDataFrame(rows, "rank int, feature string, importance double, direction string")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wagerwise.functions.columns import ts_literal, whole_days
 from wagerwise.functions.constants import AS_OF, ODDS_FLOOR, SPORT_CODES
+from wagerwise.workspace import cut_lineage
 
 LEDGER_COLUMNS = (
     "transaction_id",
@@ -70,9 +71,17 @@ def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     )
 
 
-def current_ledger(wagers: DataFrame) -> DataFrame:
-    """The current ledger: one row per transaction_id, its latest delivery."""
-    return latest_version(wagers.select(*LEDGER_COLUMNS), "transaction_id", "loaded_at")
+def current_ledger(wagers: DataFrame, columns: tuple[str, ...] | list[str] = LEDGER_COLUMNS) -> DataFrame:
+    """The current ledger: one row per transaction_id, its latest delivery.
+
+    ``columns`` selects what to keep.  Which delivery wins depends only on
+    (transaction_id, loaded_at), so projecting before the aggregate is
+    equivalent and lets the Parquet scan read only the needed columns (the
+    packed ``max_by`` struct would otherwise keep every column alive).
+    """
+    keep = [c for c in LEDGER_COLUMNS if c in columns or c in ("transaction_id", "loaded_at")]
+    current = latest_version(wagers.select(*keep), "transaction_id", "loaded_at")
+    return current.select(*[c for c in LEDGER_COLUMNS if c in columns])
 
 
 def merge_ledger(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -404,8 +413,10 @@ def running_balance(ledger: DataFrame, cash_movements: DataFrame, chunk: str = "
     earlier chunks is added as an offset.  The offsets come from a small
     per-(customer, chunk) aggregate.
     """
-    entries = wallet_entries(ledger, cash_movements).withColumn(
-        "_chunk", F.date_trunc(chunk, F.col("entry_time"))
+    # The entries feed both the chunk windows and the chunk offsets; they are
+    # materialised once (narrow rows) so the ledger is deduplicated only once.
+    entries = cut_lineage(
+        wallet_entries(ledger, cash_movements).withColumn("_chunk", F.date_trunc(chunk, F.col("entry_time")))
     )
     order = [F.col("entry_time"), F.col("entry_order"), F.col("entry_id")]
     within = Window.partitionBy("customer_id", "_chunk").orderBy(*order).rowsBetween(
@@ -439,6 +450,8 @@ def enrich_bets(ledger: DataFrame, odds_events: DataFrame, profiles: DataFrame)
 
     Falls back to the bettor's preferred sport when the event is unknown.
     Sports are never joined on: the event id and the customer id are the keys.
+    Bets without an event id skip the event join (a null key would send them
+    all to one reducer) and are unioned back.
     """
     ev = odds_events.select(
         F.col("event_id").alias("_event_id"),
@@ -454,9 +467,19 @@ def enrich_bets(ledger: DataFrame, odds_events: DataFrame, profiles: DataFrame)
         .when(side == "away", F.col("away_odds"))
         .when(side == "draw", F.col("draw_odds"))
     )
+    bets = ledger.select("transaction_id", "customer_id", "event_id", "side")
+    with_event = bets.where(F.col("event_id").isNotNull()).join(
+        ev, F.col("event_id") == F.col("_event_id"), "left"
+    )
+    without_event = bets.where(F.col("event_id").isNull()).select(
+        "*",
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("_event_id", "string"), ("_event_sport", "string"), ("home_odds", "decimal(6,2)"),
+            ("away_odds", "decimal(6,2)"), ("draw_odds", "decimal(6,2)"),
+        )],
+    )
     return (
-        ledger.select("transaction_id", "customer_id", "event_id", "side")
-        .join(ev, F.col("event_id") == F.col("_event_id"), "left")
+        with_event.unionByName(without_event)
         .join(prof, "customer_id", "left")
         .select(
             "transaction_id",

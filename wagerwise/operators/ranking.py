@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerwise.workspace import cut_lineage
+
 
 def running_sums(
     df: DataFrame,
@@ -29,7 +31,8 @@ def running_sums(
     ``bucket`` must not decrease along ``order`` within a group.
     """
     group_cols = list(group_cols)
-    with_bucket = df.withColumn("_bucket", bucket)
+    # Read twice (bucket totals and bucket windows): materialise once.
+    with_bucket = cut_lineage(df.withColumn("_bucket", bucket))
     totals = with_bucket.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(v).alias(f"_t_{v}") for v in value_cols]
     )

@@ -4,7 +4,7 @@
 table), the model stage (training, evaluation, scoring) or both, in order.
 The model stage reads only the written feature table.  Run it from a shell:
 
-    spark-submit -m wagerwise.plans.batch --data-dir <folder> [--data-only | --model-only]
+    python -m wagerwise.plans.batch --data-dir <folder> [--data-only | --model-only]
 """
 
 from __future__ import annotations

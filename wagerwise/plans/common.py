@@ -74,9 +74,18 @@ FEATURES_CTE = f"""{LEDGER_CTE}, {PROFILES_CTE}, {MEASURES_CTE}, features AS (
 )"""
 
 
-def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current ledger of a data folder."""
-    return current_ledger(read_table(spark, data_dir, "wagers"))
+# Ledger columns each kind of job needs (the scan reads only these).
+MEASURE_COLUMNS = (
+    "transaction_id", "customer_id", "bet_date", "sport", "stake", "odds", "won", "pnl", "balance_after",
+)
+REPORT_COLUMNS = ("transaction_id", "customer_id", "bet_date", "sport", "stake", "odds", "won", "pnl")
+MONTHLY_COLUMNS = ("transaction_id", "customer_id", "bet_date", "stake", "pnl")
+
+
+def ledger(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The current ledger of a data folder (optionally only some columns)."""
+    wagers = read_table(spark, data_dir, "wagers")
+    return current_ledger(wagers) if columns is None else current_ledger(wagers, columns)
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +97,7 @@ def features(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) ->
     """The customer feature table of a data folder (not written)."""
     return customer_features(
         profiles(spark, data_dir),
-        ledger(spark, data_dir),
+        ledger(spark, data_dir, MEASURE_COLUMNS),
         read_table(spark, data_dir, "bettor_attributes"),
         read_table(spark, data_dir, "churn_labels"),
         as_of,

@@ -5,33 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wagerwise.operators import aggregates as A
-from wagerwise.plans.common import FEATURES_CTE, LEDGER_CTE, MEASURES_CTE, features, ledger
+from wagerwise.plans.common import (
+    FEATURES_CTE,
+    LEDGER_CTE,
+    MEASURE_COLUMNS,
+    MEASURES_CTE,
+    features,
+    ledger,
+)
 from wagerwise.workspace import output_path, write_table
 
 
 def customer_bet_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer in the ledger: counts, stake, P&L, wins, sports, dates, odds."""
-    return A.bet_aggregates(ledger(spark, data_dir))
+    return A.bet_aggregates(ledger(spark, data_dir, MEASURE_COLUMNS))
 
 
 def customer_final_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: balance of the latest bet reporting one."""
-    return A.final_balance(ledger(spark, data_dir))
+    return A.final_balance(ledger(spark, data_dir, MEASURE_COLUMNS))
 
 
 def customer_balance_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: lowest and highest reported balance."""
-    return A.balance_range(ledger(spark, data_dir))
+    return A.balance_range(ledger(spark, data_dir, MEASURE_COLUMNS))
 
 
 def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: whole days since the last bet and from the first to the last."""
-    return A.recency(ledger(spark, data_dir))
+    return A.recency(ledger(spark, data_dir, MEASURE_COLUMNS))
 
 
 def customer_bet_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: win rate and bets per day of active span."""
-    return A.bet_rates(ledger(spark, data_dir))
+    return A.bet_rates(ledger(spark, data_dir, MEASURE_COLUMNS))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,8 @@ UNION ALL SELECT 'wagers', 'customer_id_references_bettors', CAST(v AS BIGINT) F
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bets whose customer id has no profile."""
-    return L.orphan_bets(ledger(spark, data_dir), read_table(spark, data_dir, "bettors"))
+    led = ledger(spark, data_dir, ("transaction_id", "customer_id", "bet_date", "stake", "loaded_at"))
+    return L.orphan_bets(led, read_table(spark, data_dir, "bettors"))
 
 
 ORPHAN_TRANSACTIONS_SQL = f"""WITH {LEDGER_CTE}
@@ -132,7 +133,7 @@ WHERE NOT EXISTS (SELECT 1 FROM bettors b WHERE b.customer_id = x.customer_id)""
 
 def bet_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled odds, implied probability and settled P&L of each current bet."""
-    return L.settle_bets(ledger(spark, data_dir))
+    return L.settle_bets(ledger(spark, data_dir, ("transaction_id", "stake", "odds", "won", "pnl")))
 
 
 BET_SETTLEMENT_SQL = f"""WITH {LEDGER_CTE}, s AS (
@@ -199,7 +200,8 @@ FROM m GROUP BY customer_id"""
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallet balance after every bet and cash movement of every customer."""
-    return L.running_balance(ledger(spark, data_dir), read_table(spark, data_dir, "cash_movements"))
+    led = ledger(spark, data_dir, ("transaction_id", "customer_id", "bet_date", "pnl"))
+    return L.running_balance(led, read_table(spark, data_dir, "cash_movements"))
 
 
 RUNNING_BALANCE_SQL = f"""WITH {LEDGER_CTE}, m AS (
@@ -223,4 +225,5 @@ def bet_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current bet with its event's sport and the price of the side backed."""
     from wagerwise.plans.odds_jobs import odds_events
 
-    return L.enrich_bets(ledger(spark, data_dir), odds_events(spark, data_dir), profiles(spark, data_dir))
+    led = ledger(spark, data_dir, ("transaction_id", "customer_id", "event_id", "side"))
+    return L.enrich_bets(led, odds_events(spark, data_dir), profiles(spark, data_dir))

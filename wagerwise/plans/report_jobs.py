@@ -10,60 +10,63 @@ from wagerwise.plans.common import (
     AS_OF_SQL,
     FEATURES_CTE,
     LEDGER_CTE,
+    MONTHLY_COLUMNS,
     PROFILES_CTE,
+    REPORT_COLUMNS,
     days_sql,
     features,
     ledger,
     profiles,
 )
 from wagerwise.sources.tables import read_table
+from wagerwise.workspace import cut_lineage
 
 
 def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's profile with bet totals, win rate, sports and inactivity."""
-    return R.activity_summary(profiles(spark, data_dir), ledger(spark, data_dir))
+    return R.activity_summary(profiles(spark, data_dir), ledger(spark, data_dir, REPORT_COLUMNS))
 
 
 def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers inactive over 45 days with a negative P&L, biggest loss first."""
-    return R.high_risk_customers(profiles(spark, data_dir), ledger(spark, data_dir))
+    return R.high_risk_customers(profiles(spark, data_dir), ledger(spark, data_dir, REPORT_COLUMNS))
 
 
 def monthly_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers, bets, stake and P&L per calendar month."""
-    return R.monthly_activity(ledger(spark, data_dir))
+    return R.monthly_activity(ledger(spark, data_dir, MONTHLY_COLUMNS))
 
 
 def churn_rate_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of bettors inactive over 45 days per preferred sport."""
-    return R.churn_rate_by_sport(profiles(spark, data_dir), ledger(spark, data_dir))
+    return R.churn_rate_by_sport(profiles(spark, data_dir), ledger(spark, data_dir, MONTHLY_COLUMNS))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed average monthly stake of inactive customers with big losses."""
-    return R.revenue_at_risk(profiles(spark, data_dir), ledger(spark, data_dir))
+    return R.revenue_at_risk(profiles(spark, data_dir), ledger(spark, data_dir, REPORT_COLUMNS))
 
 
 def monthly_betting_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bets with a stake, stake total and distinct bettors per month."""
-    return R.monthly_betting(ledger(spark, data_dir))
+    return R.monthly_betting(ledger(spark, data_dir, MONTHLY_COLUMNS))
 
 
 def approx_monthly_bettors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct bettors per month."""
-    return R.approx_monthly_bettors(ledger(spark, data_dir))
+    return R.approx_monthly_bettors(ledger(spark, data_dir, MONTHLY_COLUMNS))
 
 
 def churn_label_vs_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn label against the over-45-days inactivity rule."""
     return R.label_vs_inactivity(
-        profiles(spark, data_dir), ledger(spark, data_dir), read_table(spark, data_dir, "churn_labels")
+        profiles(spark, data_dir), ledger(spark, data_dir, MONTHLY_COLUMNS), read_table(spark, data_dir, "churn_labels")
     )
 
 
 def high_risk_definitions_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per combination of the three high-risk meanings."""
-    return R.risk_definitions_overlap(with_score(features(spark, data_dir)))
+    return R.risk_definitions_overlap(with_score(cut_lineage(features(spark, data_dir))))
 
 
 _PER_CUSTOMER_SQL = f"""{LEDGER_CTE}, {PROFILES_CTE}, per AS (

@@ -13,22 +13,27 @@ from wagerwise.operators import evaluation as E
 from wagerwise.operators.scoring import fit_score_stats, heuristic_scores, risk_segments, with_score
 from wagerwise.plans.common import features
 from wagerwise.plans.report_jobs import SCORED_CTE, _score_sql
-from wagerwise.workspace import output_path, write_table
+from wagerwise.workspace import cut_lineage, output_path, write_table
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows materialised once: statistics and scores both read them."""
+    return cut_lineage(features(spark, data_dir))
 
 
 def heuristic_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: the fixed-weight churn score; statistics kept as a one-row table."""
-    feats = features(spark, data_dir)
+    feats = _features(spark, data_dir)
     stats = write_table(fit_score_stats(feats), output_path(spark, "score_stats"))
     return heuristic_scores(feats, stats)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_score(features(spark, data_dir))
+    return with_score(_features(spark, data_dir))
 
 
 def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.stand_in_scores(features(spark, data_dir))
+    return E.stand_in_scores(_features(spark, data_dir))
 
 
 def risk_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +114,7 @@ def retention_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         "churn_by_driver_band": D.churn_by_driver_band(feats),
         "risk_tier_revenue_by_sport": D.risk_tier_revenue_by_sport(scored),
         "model_comparison": E.model_comparison(stand_in),
+        "key_factors": D.key_factors(spark=spark),
     }
     counts = []
     for name, df in tables.items():
