@@ -30,7 +30,11 @@ def _brute_force(pdf, label):
     return mino.customer_id.to_numpy(), x, d
 
 
-def test_exact_neighbours_match_brute_force(prepared, train_pdf):
+@pytest.mark.parametrize("block", [4096, 7])
+def test_exact_neighbours_match_brute_force(prepared, train_pdf, block, monkeypatch):
+    import wagerwise.operators.oversample as OV
+
+    monkeypatch.setattr(OV, "BLOCK", block)
     ids, _, d = _brute_force(train_pdf, 1)
     pts = prepared.scaled.where("split = 'train' AND churned = 1").select(
         F.col("customer_id").alias("id"), F.array(*[F.col(c) for c in MODEL_FEATURES]).alias("v")

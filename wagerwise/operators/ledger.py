@@ -497,3 +497,35 @@ def enrich_bets(ledger: DataFrame, odds_events: DataFrame, profiles: DataFrame)
 def recency_days(last_bet: Column, as_of: _dt.datetime = AS_OF) -> Column:
     """Whole days from a customer's last bet to the reporting time."""
     return whole_days(last_bet, ts_literal(as_of))
+
+
+def monthly_cash_flow(ledger: DataFrame, cash_movements: DataFrame) -> DataFrame:
+    """Per customer and month: deposits, withdrawals, bets and stake.
+
+    Withdrawing more than is deposited while staking less is an early sign of
+    a customer leaving.  Both inputs are reduced per (customer, month) before
+    the full outer join, so each side is one partial-aggregated shuffle.
+    """
+    zero = F.lit(0).cast("decimal(10,2)")
+    kind = _movement_kind()
+    cash = (
+        unique_movements(cash_movements)
+        .where(kind.isin("deposit", "withdrawal"))
+        .groupBy("customer_id", F.date_format("ts", "yyyy-MM").alias("month"))
+        .agg(
+            F.sum(F.when(kind == "deposit", F.coalesce("amount", zero)).otherwise(zero)).alias("deposits"),
+            F.sum(F.when(kind == "withdrawal", F.coalesce("amount", zero)).otherwise(zero)).alias("withdrawals"),
+        )
+    )
+    bets = ledger.groupBy("customer_id", F.date_format("bet_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("bets"), F.sum(F.coalesce("stake", zero)).alias("staked")
+    )
+    money = "decimal(20,2)"
+    return cash.join(bets, ["customer_id", "month"], "full").select(
+        "customer_id",
+        "month",
+        F.coalesce("deposits", F.lit(0)).cast(money).alias("deposits"),
+        F.coalesce("withdrawals", F.lit(0)).cast(money).alias("withdrawals"),
+        F.coalesce("bets", F.lit(0)).cast("bigint").alias("bets"),
+        F.coalesce("staked", F.lit(0)).cast(money).alias("staked"),
+    )

@@ -31,6 +31,7 @@ from wagerwise.operators.ranking import hash_bucket, running_sums
 from wagerwise.workspace import cut_lineage
 
 MAX_PIVOTS = 256
+BLOCK = 4096
 
 
 def _vector(cols: Sequence[str]) -> Column:
@@ -71,14 +72,23 @@ def nearest_neighbours(
     )
     # Reused by both search passes: materialise once in the shared folder.
     cells = cut_lineage(cells)
-    radius = {r["cell"]: r["r"] for r in cells.groupBy("cell").agg(F.max("dc").alias("r")).collect()}
+    stats = cells.groupBy("cell").agg(F.max("dc").alias("r"), F.count(F.lit(1)).alias("n")).collect()
+    radius = {r["cell"]: r["r"] for r in stats}
     rad = F.array(*[F.lit(float(radius.get(i, -math.inf))) for i in range(len(pivots))])
+    # A cell's rows are split into sub-blocks of at most BLOCK rows, and a query
+    # visits every sub-block of a probed cell: no join key buffers a whole cell.
+    blocks = {r["cell"]: max(1, math.ceil(r["n"] / BLOCK)) for r in stats}
+    nblocks = F.array(*[F.lit(blocks.get(i, 1)) for i in range(len(pivots))])
 
     def search(queries: DataFrame) -> DataFrame:
         """Top-k among the rows of each query's ``probe`` cells."""
         q = queries.select(F.col("id").alias("qid"), F.col("v").alias("qv"), F.explode("probe").alias("cell"))
-        data = cells.select(F.col("id").alias("nid"), F.col("v").alias("nv"), "cell")
-        pairs = q.join(data, "cell").where(F.col("qid") != F.col("nid")).select(
+        q = q.select(
+            "*", F.explode(F.sequence(F.lit(0), F.element_at(nblocks, F.col("cell") + 1) - 1)).alias("block")
+        )
+        block = F.pmod(F.xxhash64("id", F.lit(seed)), F.element_at(nblocks, F.col("cell") + 1))
+        data = cells.select(F.col("id").alias("nid"), F.col("v").alias("nv"), "cell", block.alias("block"))
+        pairs = q.join(data, ["cell", "block"]).where(F.col("qid") != F.col("nid")).select(
             "qid", "nid", _distance(F.col("qv"), F.col("nv")).alias("d")
         )
         w = Window.partitionBy("qid").orderBy("d", "nid")

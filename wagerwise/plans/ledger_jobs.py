@@ -227,3 +227,28 @@ def bet_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
     led = ledger(spark, data_dir, ("transaction_id", "customer_id", "event_id", "side"))
     return L.enrich_bets(led, odds_events(spark, data_dir), profiles(spark, data_dir))
+
+
+def customer_cash_flow_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and month: deposits, withdrawals, bets and stake."""
+    led = ledger(spark, data_dir, ("transaction_id", "customer_id", "bet_date", "stake"))
+    return L.monthly_cash_flow(led, read_table(spark, data_dir, "cash_movements"))
+
+
+CUSTOMER_CASH_FLOW_MONTHLY_SQL = f"""WITH {LEDGER_CTE}, m AS (
+  SELECT DISTINCT ON (movement_id) * FROM cash_movements
+), c AS (
+  SELECT customer_id, strftime(ts, '%Y-%m') AS month,
+    sum(coalesce(amount, 0)) FILTER (WHERE lower(trim(kind)) = 'deposit') AS deposits,
+    sum(coalesce(amount, 0)) FILTER (WHERE lower(trim(kind)) = 'withdrawal') AS withdrawals
+  FROM m WHERE lower(trim(kind)) IN ('deposit', 'withdrawal') GROUP BY 1, 2
+), b AS (
+  SELECT customer_id, strftime(bet_date, '%Y-%m') AS month, count(*) AS bets,
+    sum(coalesce(stake, 0)) AS staked
+  FROM ledger GROUP BY 1, 2
+)
+SELECT coalesce(c.customer_id, b.customer_id) AS customer_id, coalesce(c.month, b.month) AS month,
+  CAST(coalesce(c.deposits, 0) AS DECIMAL(20,2)) AS deposits,
+  CAST(coalesce(c.withdrawals, 0) AS DECIMAL(20,2)) AS withdrawals,
+  coalesce(b.bets, 0) AS bets, CAST(coalesce(b.staked, 0) AS DECIMAL(20,2)) AS staked
+FROM c FULL JOIN b ON c.customer_id = b.customer_id AND c.month = b.month"""
