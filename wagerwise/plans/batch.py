@@ -17,12 +17,12 @@ from wagerwise.plans import model_jobs as MJ
 from wagerwise.plans.common import features, ledger, profiles
 from wagerwise.plans.odds_jobs import odds_ingest
 from wagerwise.sources.csv_files import read_csv, write_csv
-from wagerwise.workspace import output_path, write_table
+from wagerwise.workspace import job_path, write_table
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the hand-off datasets as CSV (header, no index); rows written per dataset."""
-    root = output_path(spark, "csv_export")
+    root = job_path(spark, data_dir, "csv_export")
     events = write_table(_odds_events(spark, data_dir), f"{root}/_events")
     datasets = {
         "customers": profiles(spark, data_dir).drop("updated_at"),
@@ -47,7 +47,7 @@ def _odds_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the exported feature CSV back with the declared 31-column schema."""
-    path = output_path(spark, "csv_scan", "customer_features")
+    path = job_path(spark, data_dir, "csv_scan", "customer_features")
     feats = MJ.written_features(spark, data_dir)
     write_csv(feats, path)
     return read_csv(spark, path, feats.schema)

@@ -13,7 +13,7 @@ from wagerwise.plans.common import (
     features,
     ledger,
 )
-from wagerwise.workspace import output_path, write_table
+from wagerwise.workspace import job_path, write_table
 
 
 def customer_bet_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def customer_bet_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 31-column feature table (replacing the earlier one) and return it."""
-    return write_table(features(spark, data_dir), output_path(spark, "customer_features"))
+    return write_table(features(spark, data_dir), job_path(spark, data_dir, "customer_features"))
 
 
 _M = f"WITH {LEDGER_CTE}, {MEASURES_CTE}"

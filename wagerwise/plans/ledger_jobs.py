@@ -9,7 +9,7 @@ from wagerwise.operators import ledger as L
 from wagerwise.plans.common import LEDGER_CTE, PROFILES_CTE, ledger, profiles
 from wagerwise.sources.tables import read_table
 from wagerwise.operators.upsert import bucket_of, current_rows, upsert
-from wagerwise.workspace import output_path, write_table
+from wagerwise.workspace import job_path, write_table
 
 def wager_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current ledger (one row per transaction_id) and return it.
@@ -17,7 +17,7 @@ def wager_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is laid out in hash buckets of transaction_id, the layout that
     later keyed merges of late deliveries rewrite bucket by bucket.
     """
-    path = output_path(spark, "ledger")
+    path = job_path(spark, data_dir, "ledger")
     led = ledger(spark, data_dir).withColumn("bucket", bucket_of(F.col("transaction_id")))
     led.repartition("bucket").sortWithinPartitions("customer_id").write.mode("overwrite").partitionBy(
         "bucket"
@@ -35,7 +35,7 @@ def bettor_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     version never replaces a newer stored one, so reapplying the batch (done
     here once more) changes nothing.
     """
-    path = output_path(spark, "profiles")
+    path = job_path(spark, data_dir, "profiles")
     landed = read_table(spark, data_dir, "bettors").select(*L.PROFILE_VERSION_COLUMNS)
     upsert(spark, path, landed, "customer_id", "updated_at")
     upsert(spark, path, landed, "customer_id", "updated_at")
@@ -76,7 +76,7 @@ def typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from wagerwise.plans.odds_jobs import odds_events
 
-    root = output_path(spark, "typed")
+    root = job_path(spark, data_dir, "typed")
     customers = write_table(L.typed_customers(profiles(spark, data_dir)), f"{root}/customers")
     write_table(L.typed_transactions(ledger(spark, data_dir)), f"{root}/transactions")
     write_table(odds_events(spark, data_dir), f"{root}/events")
@@ -154,7 +154,7 @@ def wager_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons = L.quarantine_reasons(
         led, read_table(spark, data_dir, "bettors"), read_table(spark, data_dir, "sport_catalog")
     )
-    root = output_path(spark, "quarantine")
+    root = job_path(spark, data_dir, "quarantine")
     reasons = write_table(reasons, f"{root}/reasons")
     clean, quarantined = L.split_clean(led, reasons)
     write_table(clean, f"{root}/clean")

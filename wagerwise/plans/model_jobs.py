@@ -7,7 +7,6 @@ scoring later needs no training data and refits nothing.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,12 +26,11 @@ from wagerwise.operators.aggregates import FEATURE_COLUMNS
 from wagerwise.operators.oversample import oversample
 from wagerwise.plans.common import features
 from wagerwise.sources.csv_files import read_text, write_csv
-from wagerwise.workspace import cut_lineage, output_path, write_table
+from wagerwise.workspace import cut_lineage, job_path, write_table
 
 
 def _root(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return output_path(spark, "model_stage", tag, *parts)
+    return job_path(spark, data_dir, "model_stage", *parts)
 
 
 def written_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wagerwise.operators import evaluation as E
 from wagerwise.operators.scoring import fit_score_stats, heuristic_scores, risk_segments, with_score
 from wagerwise.plans.common import features
 from wagerwise.plans.report_jobs import SCORED_CTE, _score_sql
-from wagerwise.workspace import cut_lineage, output_path, write_table
+from wagerwise.workspace import cut_lineage, job_path, write_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 def heuristic_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: the fixed-weight churn score; statistics kept as a one-row table."""
     feats = _features(spark, data_dir)
-    stats = write_table(fit_score_stats(feats), output_path(spark, "score_stats"))
+    stats = write_table(fit_score_stats(feats), job_path(spark, data_dir, "score_stats"))
     return heuristic_scores(feats, stats)
 
 
@@ -100,7 +100,7 @@ def retention_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     from that written table, so the ledger is aggregated a single time.
     Returns one row per table written with its row count.
     """
-    root = output_path(spark, "dashboard")
+    root = job_path(spark, data_dir, "dashboard")
     feats = write_table(features(spark, data_dir), f"{root}/_features")
     stats = write_table(fit_score_stats(feats), f"{root}/score_stats")
     scored = with_score(feats, stats)

@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wagerwise.functions.columns import month_label
-from wagerwise.functions.constants import AS_OF
-from wagerwise.operators.aggregates import BET_AGGREGATE_COLUMNS, customer_measures
 from wagerwise.operators.ledger import LEDGER_COLUMNS
-from wagerwise.operators.reports import monthly_activity
-from wagerwise.operators.upsert import current_rows, read_keyed, upsert
+from wagerwise.operators.upsert import current_rows, upsert
 from wagerwise.sources.tables import SCHEMAS
-from wagerwise.workspace import cut_lineage
+from wagerwise.streaming import deltas as D
 
 
 def wager_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -56,29 +49,24 @@ def start_customer_aggregates(
     aggregates_path: str,
     checkpoint: str,
     available_now: bool = True,
-    as_of: _dt.datetime = AS_OF,
 ) -> StreamingQuery:
     """Per-customer bet aggregates kept current, corrections retracting old versions.
 
-    Each micro-batch is merged into the ledger first; then only the customers it
-    names are re-aggregated from their current ledger rows, so a superseded
-    version no longer contributes.  Results are upserted by customer, the
-    micro-batch id serving as the version.
+    Each micro-batch is folded into per-customer state by signed deltas of the
+    deliveries that become current and the versions they replace
+    (``streaming.deltas``); the ledger is never re-aggregated as a whole.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = cut_lineage(batch.select(*LEDGER_COLUMNS))
-        merge_ledger_batch(spark, ledger_path, batch)
-        touched = batch.select("customer_id").distinct()
-        ledger = current_rows(spark, ledger_path).join(touched, "customer_id", "left_semi")
-        fresh = customer_measures(ledger, as_of).select("customer_id", *BET_AGGREGATE_COLUMNS)
-        upsert(spark, aggregates_path, fresh.withColumn("_epoch", F.lit(epoch)), "customer_id", "_epoch")
+        D.apply_customer_batch(
+            spark, ledger_path, f"{aggregates_path}/state", f"{aggregates_path}/sports", batch, epoch
+        )
 
     return _run(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
 
 
 def read_customer_aggregates(spark: SparkSession, aggregates_path: str) -> DataFrame:
-    return current_rows(spark, aggregates_path).select("customer_id", *BET_AGGREGATE_COLUMNS)
+    return D.read_customer_state(spark, f"{aggregates_path}/state")
 
 
 def start_monthly_activity(
@@ -91,23 +79,15 @@ def start_monthly_activity(
 ) -> StreamingQuery:
     """Monthly activity kept current; late bets and corrections land in their month.
 
-    Months named by a micro-batch are recomputed from the current ledger (the
-    bet-date filter is pushed to the Parquet scan), then upserted by month.
+    Each micro-batch moves the monthly sums by signed deltas and keeps
+    per-(month, customer) row counts for the distinct-customer figure.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = cut_lineage(batch.select(*LEDGER_COLUMNS))
-        merge_ledger_batch(spark, ledger_path, batch)
-        months = [r["m"] for r in batch.select(month_label("bet_date").alias("m")).distinct().collect()]
-        if not months:
-            return
-        ledger = current_rows(spark, ledger_path).where(month_label("bet_date").isin(months))
-        fresh = monthly_activity(ledger)
-        upsert(spark, monthly_path, fresh.withColumn("_epoch", F.lit(epoch)), "month", "_epoch")
+        D.apply_month_batch(spark, ledger_path, f"{monthly_path}/state", f"{monthly_path}/members", batch, epoch)
 
     return _run(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
 
 
 def read_monthly_activity(spark: SparkSession, monthly_path: str) -> DataFrame:
-    stored = read_keyed(spark, monthly_path)
-    return stored.drop("bucket", "_epoch").orderBy("month")
+    return D.read_month_state(spark, f"{monthly_path}/state")

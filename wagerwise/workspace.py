@@ -8,6 +8,7 @@ session without that setting gets a private scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "wagerwise", *parts])
 
 
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output folder of a job over one data folder.
+
+    Outputs are kept apart per data folder, so upserts over one folder never
+    merge into the tables of another.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, tag, *parts)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (to the shared folder) and cut its lineage."""
     shared_dir(df.sparkSession)
