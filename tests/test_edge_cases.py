@@ -242,3 +242,20 @@ def test_metrics_and_exact_auc_on_a_small_table(spark):
     curve = sorted((r["fpr"], r["tpr"]) for r in E.roc_curve(df).collect())
     assert curve[0] == (0.0, 0.0) and curve[-1] == (1.0, 1.0)
     assert len(E.confusion_matrix(df.where("churned = 0")).collect()) == 4
+
+
+@pytest.mark.parametrize("exact", [True, False])
+@pytest.mark.parametrize("minority", [2, 3])
+def test_oversampling_a_tiny_minority_still_balances(spark, exact, minority):
+    from wagerwise.operators.oversample import oversample
+
+    rows = [(i, 0, float(i), float(i % 3)) for i in range(11)] + [
+        (100 + i, 1, 50.0 + i, 7.0 * i) for i in range(minority)
+    ]
+    train = spark.createDataFrame(rows, "customer_id long, churned int, a double, b double")
+    out = oversample(train, k=5 if exact else 10, exact=exact, pick_from=5, features=["a", "b"]).collect()
+    counts = {y: sum(1 for r in out if r["churned"] == y) for y in (0, 1)}
+    assert counts[0] == counts[1] == 11
+    for r in out:
+        if r["row_kind"] == "synthetic":
+            assert 50.0 <= r["a"] <= 50.0 + minority - 1

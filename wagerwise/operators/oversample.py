@@ -102,13 +102,20 @@ def nearest_neighbours(
         lambda s: s["c"],
     )
     first = search(cells.select("id", "v", F.slice(order, 1, n_probe).alias("probe")))
+    all_cells = F.sequence(F.lit(0), F.lit(len(pivots) - 1))
     if not exact:
-        return first
+        # Rows whose probed cells held fewer than k other rows search all cells.
+        wanted = min(k, n - 1)
+        full = cut_lineage(first.where(F.size("nbrs") >= wanted))
+        short = cells.join(full, "id", "left_anti")
+        if not short.take(1):
+            return full
+        return full.unionByName(search(short.select("id", "v", all_cells.alias("probe"))))
     # Certify: the k-th distance found (or infinity with fewer than k) bounds
     # the true k-th distance; probe every cell the bound cannot exclude.
     bound = first.select("id", F.when(F.size("nbrs") >= k, F.element_at("nbrs", -1)["d"]).alias("r"))
     probe_all = F.filter(
-        F.sequence(F.lit(0), F.lit(len(pivots) - 1)),
+        all_cells,
         lambda c: F.col("r").isNull() | ((F.element_at(F.col("pd"), c + 1) - F.element_at(rad, c + 1)) <= F.col("r")),
     )
     queries = cells.join(bound, "id", "left").select("id", "v", probe_all.alias("probe"))
@@ -171,7 +178,8 @@ def oversample(
         / F.lit(float(1 << 53))
     )
     if pick > 0:
-        choice = F.pmod(F.xxhash64(F.col("id"), F.col("_j"), F.lit(seed), F.lit("nbr")), F.lit(pick)).cast("int")
+        choices = F.least(F.lit(pick), F.size("nbrs"))
+        choice = F.pmod(F.xxhash64(F.col("id"), F.col("_j"), F.lit(seed), F.lit("nbr")), choices).cast("int")
         syn = syn.select("id", "v", gap.alias("_g"), F.element_at("nbrs", choice + 1)["nid"].alias("nid"))
         syn = syn.join(pts.select(F.col("id").alias("nid"), F.col("v").alias("nv")), "nid")
         new_v = F.zip_with("v", "nv", lambda a, b: a + F.col("_g") * (b - a))
