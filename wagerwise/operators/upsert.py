@@ -32,6 +32,23 @@ def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def write_buckets(
+    df: DataFrame, path: str, key: str, sort_by: Sequence[str] = (), replace_touched_only: bool = False
+) -> None:
+    """Write rows with a ``bucket`` column as bucket folders.
+
+    Rows are range-partitioned on (bucket, key), so a large bucket is written
+    by many tasks in parallel (one sorted file each) and a small one by one;
+    no bucket is ever funnelled through a single task.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartitionByRange(parts, "bucket", key).sortWithinPartitions("bucket", *sort_by, key)
+    writer = out.write.mode("overwrite").partitionBy("bucket")
+    if replace_touched_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -66,13 +83,7 @@ def upsert(
     else:
         both = incoming.select(*cols, "bucket")
     merged = latest_version(both.drop("bucket"), key, version).withColumn("bucket", bucket_of(F.col(key), buckets))
-    merged = cut_lineage(merged.repartition("bucket").sortWithinPartitions("bucket", *sort_by))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    write_buckets(cut_lineage(merged), path, key, sort_by, replace_touched_only=True)
     return len(touched)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wagerwise.operators import ledger as L
 from wagerwise.plans.common import LEDGER_CTE, PROFILES_CTE, ledger, profiles
 from wagerwise.sources.tables import read_table
-from wagerwise.operators.upsert import bucket_of, current_rows, upsert
+from wagerwise.operators.upsert import bucket_of, current_rows, upsert, write_buckets
 from wagerwise.workspace import job_path, write_table
 
 def wager_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +19,7 @@ def wager_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = job_path(spark, data_dir, "ledger")
     led = ledger(spark, data_dir).withColumn("bucket", bucket_of(F.col("transaction_id")))
-    led.repartition("bucket").sortWithinPartitions("customer_id").write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(path)
+    write_buckets(led, path, "transaction_id", sort_by=["customer_id"])
     return current_rows(spark, path).select(*L.LEDGER_COLUMNS)
 
 
