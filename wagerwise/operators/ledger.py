@@ -200,6 +200,25 @@ def typed_transactions(ledger: DataFrame) -> DataFrame:
     )
 
 
+def key_audit(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per table: rows, null keys and repeated keys (audited, not enforced)."""
+    parts = []
+    for name, (df, key) in tables.items():
+        parts.append(
+            df.agg(
+                F.lit(name).alias("table_name"),
+                F.lit(key).alias("key"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col(key).isNull()).alias("null_keys"),
+                (F.count(key) - F.count_distinct(key)).alias("repeated_keys"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def win_payout(stake: Column, odds: Column) -> Column:
     """Profit of a winning bet: stake x (odds - 1), rounded half up to cents."""
     return F.round(stake * (odds - F.lit(1)), 2).cast("decimal(10,2)")

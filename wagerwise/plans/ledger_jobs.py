@@ -76,8 +76,13 @@ def typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = job_path(spark, data_dir, "typed")
     customers = write_table(L.typed_customers(profiles(spark, data_dir)), f"{root}/customers")
-    write_table(L.typed_transactions(ledger(spark, data_dir)), f"{root}/transactions")
-    write_table(odds_events(spark, data_dir), f"{root}/events")
+    transactions = write_table(L.typed_transactions(ledger(spark, data_dir)), f"{root}/transactions")
+    events = write_table(odds_events(spark, data_dir), f"{root}/events")
+    write_table(
+        L.key_audit({"customers": (customers, "customer_id"), "transactions": (transactions, "transaction_id"),
+                     "events": (events, "event_id")}),
+        f"{root}/key_audit",
+    )
     return customers
 
 

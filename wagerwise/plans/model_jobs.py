@@ -118,7 +118,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prepared(spark, data_dir).scaled
+    """Scaled features of labelled customers; training means and deviations kept as a table."""
+    prep = _prepared(spark, data_dir)
+    write_table(prep.scaler, _root(spark, data_dir, "scaler"))
+    return prep.scaled
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
