@@ -58,17 +58,12 @@ def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
     Rows equal in key and version are identical copies, so ties are harmless.
-    ``max_by`` over a struct is a declarative aggregate, so Spark runs it as a
-    hash aggregate with a partial step before the shuffle (no sort, no window).
+    A ``row_number`` window partitioned by the (near-unique) key: one shuffle
+    and one sort per partition, no hot group, and columns a caller does not
+    use are pruned below the window.
     """
-    cols = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(packed, F.col(version)).alias("_v"))
-        .select(F.col(key), *[F.col(f"_v.{c}").alias(c) for c in cols])
-        .select(*df.columns)
-    )
+    w = Window.partitionBy(key).orderBy(F.col(version).desc())
+    return df.withColumn("_latest", F.row_number().over(w)).where(F.col("_latest") == 1).drop("_latest")
 
 
 def current_ledger(wagers: DataFrame, columns: tuple[str, ...] | list[str] = LEDGER_COLUMNS) -> DataFrame:
