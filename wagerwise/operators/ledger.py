@@ -254,8 +254,8 @@ def orphan_bets(ledger: DataFrame, bettors: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reasons(ledger: DataFrame, bettors: DataFrame, sport_catalog: DataFrame) -> DataFrame:
-    """One row per ledger row and failed validation rule.
+def validate_bets(ledger: DataFrame, bettors: DataFrame, sport_catalog: DataFrame) -> DataFrame:
+    """Ledger rows with ``reasons``: the array of validation rules each one fails.
 
     Rules: orphan customer, missing stake / odds / sport, odds below the
     1.01 floor, a sport text matching no catalogue key or code, and a recorded
@@ -283,22 +283,17 @@ def quarantine_reasons(ledger: DataFrame, bettors: DataFrame, sport_catalog: Dat
         ("unknown_sport", F.col("sport").isNotNull() & F.col("_sport_known").isNull()),
         ("pnl_mismatch", settled & (won.isin(0, 1)) & (pnl != expected)),
     ]
-    reasons = F.array_compact(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
-    )
-    return checked.select(
-        "transaction_id", "loaded_at", F.explode(reasons).alias("reason")
-    )
+    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+    return checked.select(*ledger.columns, reasons.alias("reasons"))
 
 
-def split_clean(ledger: DataFrame, reasons: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the ledger into clean rows and quarantined rows with all reasons."""
-    grouped = reasons.groupBy("transaction_id").agg(
-        F.array_sort(F.collect_set("reason")).alias("reasons")
-    )
-    clean = ledger.join(grouped, "transaction_id", "left_anti")
-    quarantined = ledger.join(grouped, "transaction_id", "inner")
-    return clean, quarantined
+def quarantine_reasons(ledger: DataFrame, bettors: DataFrame, sport_catalog: DataFrame) -> DataFrame:
+    """One row per ledger row and failed validation rule."""
+    return reasons_of(validate_bets(ledger, bettors, sport_catalog))
+
+
+def reasons_of(validated: DataFrame) -> DataFrame:
+    return validated.select("transaction_id", "loaded_at", F.explode("reasons").alias("reason"))
 
 
 def constraint_violations(bettors: DataFrame, wagers: DataFrame) -> DataFrame:

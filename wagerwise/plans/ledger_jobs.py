@@ -152,17 +152,21 @@ FROM s"""
 
 
 def wager_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed validation rules per current bet; writes clean and quarantine tables."""
-    led = ledger(spark, data_dir)
-    reasons = L.quarantine_reasons(
-        led, read_table(spark, data_dir, "bettors"), read_table(spark, data_dir, "sport_catalog")
-    )
-    root = job_path(spark, data_dir, "quarantine")
-    reasons = write_table(reasons, f"{root}/reasons")
-    clean, quarantined = L.split_clean(led, reasons)
-    write_table(clean, f"{root}/clean")
-    write_table(quarantined, f"{root}/quarantined")
-    return reasons
+    """Failed validation rules per current bet.
+
+    Each ledger row is validated once and written once, under
+    ``status=clean`` or ``status=quarantined`` (with all its reasons); the
+    returned reasons are read back from the quarantined part.
+    """
+    validated = L.validate_bets(
+        ledger(spark, data_dir),
+        read_table(spark, data_dir, "bettors"),
+        read_table(spark, data_dir, "sport_catalog"),
+    ).withColumn("status", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined"))
+    path = job_path(spark, data_dir, "quarantine", "bets")
+    validated.write.mode("overwrite").partitionBy("status").parquet(path)
+    stored = spark.read.parquet(path)
+    return L.reasons_of(stored.where(F.col("status") == "quarantined"))
 
 
 WAGER_QUARANTINE_SQL = f"""WITH {LEDGER_CTE}, sports AS (
