@@ -113,6 +113,7 @@ def nonfinite_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of labelled customers keeping class proportions."""
     cols = P.feature_columns(written_features(spark, data_dir))
     return P.stratified_split(cols.select("customer_id", LABEL))
 
@@ -203,10 +204,12 @@ def _test_predictions(t: Trained, name: str) -> DataFrame:
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest churn probability and class for each held-out customer."""
     return _test_predictions(_train(spark, data_dir), "random_forest")
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted-trees churn probability and class for each held-out customer."""
     return _test_predictions(_train(spark, data_dir), "gradient_boosting")
 
 

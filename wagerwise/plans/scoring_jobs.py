@@ -42,54 +42,67 @@ def risk_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, and precision, recall and F1 of the churn class per stand-in model (cut 0.5)."""
     return E.classification_metrics(_stand_in(spark, data_dir)).drop("model_order")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC per stand-in model, ties counting one half."""
     return E.roc_auc(_stand_in(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points per stand-in model at every distinct score, plus the origin."""
     return E.roc_curve(_stand_in(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted churn per stand-in model, zero cells included."""
     return E.confusion_matrix(_stand_in(spark, data_dir))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five quality metrics of each stand-in model side by side."""
     return E.model_comparison(_stand_in(spark, data_dir))
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-in model with the highest AUC (earlier declared wins a tie)."""
     return E.best_model(E.model_comparison(_stand_in(spark, data_dir)))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churn rate, High Risk customers and their lifetime stake."""
     return D.executive_summary(_scored(spark, data_dir))
 
 
 def risk_tier_revenue_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and lifetime stake per preferred sport and risk tier."""
     return D.risk_tier_revenue_by_sport(_scored(spark, data_dir))
 
 
 def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churned customers and churn rate by month of last bet."""
     return D.monthly_churn_trend(features(spark, data_dir))
 
 
 def risk_segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and percentage per risk tier."""
     return D.risk_segment_distribution(_scored(spark, data_dir))
 
 
 def probability_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean churn score per value of each categorical feature."""
     return D.probability_by_segment(_scored(spark, data_dir))
 
 
 def tenure_activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer counts by tenure band and bet-count band."""
     return D.tenure_activity_matrix(features(spark, data_dir))
 
 
 def churn_by_driver_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per band of inactivity, P&L, bet frequency and support tickets."""
     return D.churn_by_driver_band(features(spark, data_dir))
 
 
