@@ -56,8 +56,11 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data stage: (re)write the feature table the model stage reads."""
     path = MJ._root(spark, data_dir, "customer_features")
-    MJ._TRAINED.pop((spark.sparkContext.applicationId, data_dir), None)
-    return write_table(features(spark, data_dir), path)
+    key = (spark.sparkContext.applicationId, data_dir)
+    MJ._TRAINED.pop(key, None)
+    written = write_table(features(spark, data_dir), path)
+    MJ._WRITTEN.add(key)
+    return written
 
 
 def retention_batch_run(

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +32,17 @@ def _root(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return job_path(spark, data_dir, "model_stage", *parts)
 
 
+_WRITTEN: set[tuple[str, str]] = set()
+
+
 def written_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the data stage, written once per data folder."""
+    """The feature table of the data stage, (re)written once per application."""
     path = _root(spark, data_dir, "customer_features")
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return write_table(features(spark, data_dir), path)
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _WRITTEN:
+        write_table(features(spark, data_dir), path)
+        _WRITTEN.add(key)
+    return spark.read.parquet(path)
 
 
 @dataclass

@@ -17,12 +17,19 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set up for local runs."""
+    """The shared folder named by the session (stable across sessions).
+
+    Published tables go under it; lineage checkpoints go to Spark's own
+    per-application subfolder of it.  Only a local-mode session without the
+    setting gets a private scratch folder.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get(_CONF, None)
+    current = sc.getCheckpointDir()
+    if not configured and current:
+        # Set through SparkContext.setCheckpointDir: Spark appends a
+        # per-application folder; the folder the user named is its parent.
+        configured = current.rstrip("/").rsplit("/", 1)[0]
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -30,8 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
             )
         configured = tempfile.mkdtemp(prefix="wagerwise-")
         spark.conf.set(_CONF, configured)
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not current:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
