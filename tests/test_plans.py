@@ -68,3 +68,18 @@ def test_registered_views_answer_sql(spark, sf0001):
     assert register_views(spark, sf0001) == ["customer_features", "customers", "odds_events", "transactions"]
     n = spark.sql("SELECT count(*) FROM transactions t JOIN customers c USING (customer_id)").first()[0]
     assert n > 0
+
+
+def test_latest_version_limits_groups_before_the_shuffle(spark, sf0001):
+    from wagerwise.plans.common import ledger
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(ledger(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.splitlines()
+    limit_rows = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchange_rows = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(transaction_id" in line]
+    # The plan prints top-down: a group limit below (after) the exchange runs map-side.
+    assert exchange_rows and any(i > exchange_rows[0] for i in limit_rows)

@@ -5,10 +5,11 @@ corrected later (same ``transaction_id``, later ``loaded_at``).  Profiles land
 as versions (same ``customer_id``, later ``updated_at``).  Everything
 downstream works on the current version of each record.
 
-Scale notes.  Deduplication groups by the record key, which is near unique, so
-it has no hot groups; it is a hash aggregate whose partial (map-side) step
-already collapses re-deliveries within a partition.  Per-customer work groups
-by ``customer_id``, where one automated account can hold a large share of all
+Scale notes.  Deduplication partitions by the record key, which is near
+unique, so it has no hot groups; Spark places a group limit before the shuffle
+(``WindowGroupLimit``), so even a key repeated in a third of all rows reaches
+the reducer as one row per map task.  Per-customer work groups by
+``customer_id``, where one automated account can hold a large share of all
 rows: those steps use partial aggregation or split the customer's rows by time
 before any per-group ordering.
 """
