@@ -8,7 +8,6 @@ sums over distinct scores (no binning, no sampling); see ``ranking``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,9 +158,3 @@ def best_model(comparison: DataFrame) -> DataFrame:
         .limit(1)
         .select("model", "roc_auc")
     )
-
-
-def with_models(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Attach ``model_order`` from a declared model name order."""
-    order = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i + 1))])
-    return df.withColumn("model_order", order[F.col("model")])

@@ -21,7 +21,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerwise.functions.columns import ts_literal, whole_days
 from wagerwise.functions.constants import AS_OF, ODDS_FLOOR, SPORT_CODES
 from wagerwise.workspace import cut_lineage
 
@@ -504,11 +503,6 @@ def enrich_bets(ledger: DataFrame, odds_events: DataFrame, profiles: DataFrame)
     )
 
 
-def recency_days(last_bet: Column, as_of: _dt.datetime = AS_OF) -> Column:
-    """Whole days from a customer's last bet to the reporting time."""
-    return whole_days(last_bet, ts_literal(as_of))
-
-
 def monthly_cash_flow(ledger: DataFrame, cash_movements: DataFrame) -> DataFrame:
     """Per customer and month: deposits, withdrawals, bets and stake.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wagerwise.operators.ledger import LEDGER_COLUMNS
-from wagerwise.operators.upsert import current_rows, upsert
+from wagerwise.operators.upsert import upsert
 from wagerwise.sources.tables import SCHEMAS
 from wagerwise.streaming import deltas as D
 
