@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wagerwise.operators.ledger import LEDGER_COLUMNS
-from wagerwise.operators.upsert import upsert
+from wagerwise.operators.upsert import current_rows, upsert
 from wagerwise.sources.tables import SCHEMAS
 from wagerwise.streaming import deltas as D
 
@@ -25,6 +25,11 @@ def merge_ledger_batch(spark: SparkSession, ledger_path: str, batch: DataFrame)
     upsert(spark, ledger_path, batch.select(*LEDGER_COLUMNS), "transaction_id", "loaded_at", sort_by=["customer_id"])
 
 
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The maintained current ledger table."""
+    return current_rows(spark, ledger_path).select(*LEDGER_COLUMNS)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
