@@ -259,3 +259,20 @@ def test_oversampling_a_tiny_minority_still_balances(spark, exact, minority):
     for r in out:
         if r["row_kind"] == "synthetic":
             assert 50.0 <= r["a"] <= 50.0 + minority - 1
+
+
+def test_upsert_keeps_the_newest_version_and_is_idempotent(spark):
+    import uuid
+
+    from wagerwise.operators.upsert import current_rows, upsert
+    from wagerwise.workspace import output_path
+
+    path = output_path(spark, "test-upsert", uuid.uuid4().hex[:8])
+    t = dt.datetime(2026, 3, 1)
+    first = spark.createDataFrame([(1, "a", t), (2, "b", t)], "id long, v string, at timestamp_ntz")
+    newer = spark.createDataFrame([(1, "a2", t + dt.timedelta(days=1)), (3, "c", t)], "id long, v string, at timestamp_ntz")
+    late_older = spark.createDataFrame([(1, "stale", t - dt.timedelta(days=1))], "id long, v string, at timestamp_ntz")
+    for batch in (first, newer, late_older, newer):
+        upsert(spark, path, batch, "id", "at", buckets=4)
+    rows = sorted((r["id"], r["v"]) for r in current_rows(spark, path).collect())
+    assert rows == [(1, "a2"), (2, "b"), (3, "c")]
