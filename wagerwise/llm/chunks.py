@@ -196,7 +196,7 @@ def assemble(
 
     def encode(rows: pd.DataFrame) -> pd.DataFrame:
         lists = [unpack_strings(w) for w in rows["words"]]
-        words = sorted(set().union(*lists))
+        words = list(set().union(*lists))
         slot = dict(zip(words, range(len(words))))
         counts, flat = [], []
         for at in range(0, len(words), 4096):

@@ -23,14 +23,21 @@ def encode_decode(docs: DataFrame, model: str) -> DataFrame:
     """
 
     def build(_, documents, coded, chunker):
-        flat, ends = list(map(str, coded.flat.tolist())), coded.ends.tolist()
-        ids = dict(zip(coded.words, (",".join(flat[a:b]) for a, b in zip([0, *ends], ends))))
-        numbers = coded.flat.tolist()
-        plain = dict(zip(coded.words, chunker.decode([numbers[a:b] for a, b in zip([0, *ends], ends)])))
+        # Ids share one text object each, and chunks are decoded a few at a time.
+        names = list(map(str, range(int(coded.flat.max(initial=0)) + 1)))
+        ids, plain, start = {}, {}, 0
+        for at in range(0, len(coded.words), 4096):
+            lists = []
+            for end in coded.ends[at : at + 4096].tolist():
+                lists.append(coded.flat[start:end].tolist())
+                start = end
+            words = coded.words[at : at + 4096]
+            ids.update(zip(words, (",".join([names[i] for i in own]) for own in lists)))
+            plain.update((w, text) for w, text in zip(words, chunker.decode(lists)) if w != text)
         out = []
         for doc_id, text in documents:
             chunks = chunker.split(text)
-            out.append((doc_id, ",".join(map(ids.__getitem__, chunks)), " ".join(map(plain.__getitem__, chunks))))
+            out.append((doc_id, ",".join(map(ids.__getitem__, chunks)), " ".join([plain.get(c, c) for c in chunks] if plain else chunks)))
         return pd.DataFrame(out, columns=["doc_id", "ids", "decoded"])
 
     return assemble(docs, model, build, "doc_id long, ids string, decoded string")

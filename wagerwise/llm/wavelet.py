@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 #: Bits between two stored ranks of a plane.
@@ -18,11 +20,15 @@ class WaveletMatrix:
 
     def __init__(self, length: int, symbols: np.ndarray, planes: np.ndarray):
         self.length, self.symbols, self.planes = length, symbols, planes
-        bits = np.bitwise_count(planes).astype(np.int64)
-        pad = -bits.shape[1] % (STRIDE // 8)
-        sums = np.pad(bits, ((0, 0), (0, pad))).reshape(len(planes), -1, STRIDE // 8).sum(axis=2)
-        self.ranks = np.concatenate([np.zeros((len(planes), 1), np.int64), np.cumsum(sums, axis=1)], axis=1)
-        self.zeros = [length - int(r[-1]) for r in self.ranks]
+        self.zeros = [length - int(np.bitwise_count(p).sum()) for p in planes]
+
+    @cached_property
+    def ranks(self) -> np.ndarray:
+        """Set bits of each plane before every STRIDE-th position."""
+        pad = -self.planes.shape[1] % (STRIDE // 8)
+        bits = np.pad(np.bitwise_count(self.planes), ((0, 0), (0, pad)))
+        sums = bits.reshape(len(bits), -1, STRIDE // 8).sum(axis=2, dtype=np.int64)
+        return np.concatenate([np.zeros((len(bits), 1), np.int64), np.cumsum(sums, axis=1)], axis=1)
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -34,7 +40,7 @@ class WaveletMatrix:
         for level in reversed(range(max(0, len(symbols) - 1).bit_length())):
             bit = (left & codes.dtype.type(1 << level)) != 0
             planes.append(np.packbits(bit))
-            left = np.concatenate([left[~bit], left[bit]])
+            left = np.concatenate([np.compress(~bit, left), np.compress(bit, left)])
         return cls(len(ids), symbols, np.array(planes, np.uint8).reshape(len(planes), -(-len(ids) // 8)))
 
     def to_bytes(self) -> bytes:
