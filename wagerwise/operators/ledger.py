@@ -108,8 +108,13 @@ def merge_profiles(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def _trimmed(c: str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
+
+
 def _clean_text(c: str) -> Column:
-    trimmed = F.trim(F.col(c))
+    trimmed = _trimmed(c)
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 
@@ -348,7 +353,7 @@ def constraint_violations(bettors: DataFrame, wagers: DataFrame) -> DataFrame:
 
 
 def _movement_kind() -> Column:
-    return F.lower(F.trim(F.col("kind")))
+    return F.lower(_trimmed("kind"))
 
 
 def unique_movements(cash_movements: DataFrame) -> DataFrame:

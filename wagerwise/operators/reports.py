@@ -19,16 +19,14 @@ from wagerwise.functions.constants import AS_OF, BIG_LOSS, INACTIVE_DAYS, PROFIL
 
 
 def round_ratio(num: Column, den: Column, digits: int, scale: int = 1) -> Column:
-    """``scale * num / den`` rounded half away from zero, computed in decimals.
+    """``scale * num / den`` of two counts, rounded half up; null where ``den`` is 0.
 
-    Decimal arithmetic keeps the rounding exact for ratios of counts, so 0.0625
-    rounds to 0.063 regardless of binary floating point.
+    Whole numbers decide the rounding, once, so 0.0625 rounds to 0.063 and
+    953/1009 = 0.94449... to 0.944.
     """
-    exact = F.try_divide(
-        (num.cast("decimal(20,0)") * F.lit(scale).cast("decimal(20,0)")).cast("decimal(38,0)"),
-        den.cast("decimal(20,0)"),
-    )
-    return F.round(exact, digits).cast("double")
+    twice = num.cast("bigint") * F.lit(2 * scale * 10**digits) + den.cast("bigint")
+    whole = F.when(den != 0, den.cast("bigint") * 2)
+    return ((twice - twice % whole) / whole) / F.lit(float(10**digits))
 
 
 def _ledger_rollup(ledger: DataFrame, as_of: _dt.datetime) -> DataFrame:

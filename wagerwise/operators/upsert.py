@@ -52,8 +52,11 @@ def write_buckets(
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Only a table that does not exist yet counts as empty.
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def upsert(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from wagerwise.sources.tables import read_table
 from wagerwise.operators.upsert import bucket_of, current_rows, upsert, write_buckets
 from wagerwise.workspace import job_path, write_table
 
+
 def wager_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current ledger (one row per transaction_id) and return it.
 
@@ -27,13 +30,13 @@ CURRENT_LEDGER_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
 
 
 def bettor_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the landed profile versions into the current profile table; return it.
+    """Upsert the landed profile versions into a new current profile table; return it.
 
     Only the hash buckets of the customers in the batch are rewritten, and a
     version never replaces a newer stored one, so reapplying the batch (done
     here once more) changes nothing.
     """
-    path = job_path(spark, data_dir, "profiles")
+    path = job_path(spark, data_dir, "profiles", uuid.uuid4().hex)
     landed = read_table(spark, data_dir, "bettors").select(*L.PROFILE_VERSION_COLUMNS)
     upsert(spark, path, landed, "customer_id", "updated_at")
     upsert(spark, path, landed, "customer_id", "updated_at")
