@@ -115,10 +115,11 @@ def band(x: Column, edges: Sequence[float], labels: Sequence[str], unknown: str
     return expr.otherwise(F.lit(labels[-1]))
 
 
-def _range_labels(edges: Sequence[int], first: int = 0) -> list[str]:
-    labels, lo = [], first
+def _range_labels(edges: Sequence[int]) -> list[str]:
+    """Labels of the whole-number bands from 0 up; a band of one number is named by it."""
+    labels, lo = [], 0
     for e in edges:
-        labels.append(f"{lo}-{e - 1}")
+        labels.append(f"{lo}-{e - 1}" if e - 1 > lo else f"{lo}")
         lo = e
     labels.append(f"{lo}+")
     return labels
@@ -132,8 +133,7 @@ def tenure_activity_matrix(
     """Customer counts by tenure band and bet-count band."""
     tenure = band(F.col("tenure_days"), tenure_edges, _range_labels(tenure_edges))
     bets = F.coalesce(F.col("total_bets"), F.lit(0))
-    act_labels = ["0"] + _range_labels(activity_edges[1:], activity_edges[0])
-    activity = band(bets, activity_edges, act_labels)
+    activity = band(bets, activity_edges, _range_labels(activity_edges))
     return features.groupBy(tenure.alias("tenure_band"), activity.alias("activity_band")).agg(
         F.count(F.lit(1)).alias("customers")
     )
@@ -164,8 +164,7 @@ def churn_by_driver_band(
         f"{lo}..<{hi}" for lo, hi in zip(frequency_edges, frequency_edges[1:])
     ] + [f"{frequency_edges[-1]}+"]
     frequency = band(F.col("bet_frequency"), frequency_edges, freq_labels)
-    ticket_labels = [str(i) for i in range(ticket_edges[-1])] + [f"{ticket_edges[-1]}+"]
-    tickets = band(F.col("support_tickets"), ticket_edges, ticket_labels)
+    tickets = band(F.col("support_tickets"), ticket_edges, _range_labels(ticket_edges))
     bands = F.array(
         F.struct(F.lit("days_since_last_bet").alias("driver"), inactivity.alias("band")),
         F.struct(F.lit("total_pnl").alias("driver"), pnl.alias("band")),

@@ -3,12 +3,13 @@
 Options are set explicitly on both sides so values survive the round trip:
 white space is kept (dirty text such as ' NY' stays padded), a null is an
 empty field, an empty string is a quoted empty field, and timestamps carry
-microseconds.
+microseconds.  A line break inside a text is written as ``\\n`` or ``\\r`` and a
+backslash as ``\\s``, so every record is one line and large files can be split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +30,31 @@ _OPTIONS = {
 }
 
 
+# Backslashes come first when writing and last when reading.
+_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _escaped(text: Column) -> Column:
+    for plain, code in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def _restored(text: Column) -> Column:
+    for plain, code in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    return text
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace the CSV folder at ``path`` with ``df``; returns rows written."""
-    df.write.mode("overwrite").options(**_OPTIONS, emptyValue='""').csv(path)
+    lines = df.select(
+        *[
+            _escaped(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+    lines.write.mode("overwrite").options(**_OPTIONS, emptyValue='""').csv(path)
     return read_text(df.sparkSession, path, df.columns).count()
 
 
@@ -40,7 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     raw = spark.read.options(**_OPTIONS, emptyValue=_EMPTY_MARK, mode="PERMISSIVE").schema(schema).csv(path)
     return raw.select(
         *[
-            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(_restored(F.col(f.name))).alias(f.name)
             if isinstance(f.dataType, T.StringType)
             else F.col(f.name)
             for f in schema.fields
