@@ -56,10 +56,10 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data stage: (re)write the feature table the model stage reads."""
     path = MJ._root(spark, data_dir, "customer_features")
-    key = (spark.sparkContext.applicationId, data_dir)
+    key, state = (spark.sparkContext.applicationId, data_dir), MJ.input_state(spark, data_dir)
     MJ._TRAINED.pop(key, None)
     written = write_table(features(spark, data_dir), path)
-    MJ._WRITTEN.add(key)
+    MJ._WRITTEN[key] = state
     return written
 
 

@@ -32,16 +32,27 @@ def _root(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return job_path(spark, data_dir, "model_stage", *parts)
 
 
-_WRITTEN: set[tuple[str, str]] = set()
+# Input state that the written feature table of each application and folder has seen.
+_WRITTEN: dict[tuple[str, str], int] = {}
+
+
+def input_state(spark: SparkSession, data_dir: str) -> int:
+    """A hash of the names, sizes and times of the files behind the feature table."""
+    facts = [f"_metadata.file_{x}" for x in ("path", "size", "modification_time")]
+    state = 0
+    for name in ("wagers", "bettors", "bettor_attributes", "churn_labels"):
+        files = spark.read.parquet(f"{data_dir}/{name}.parquet").select(*facts).distinct()
+        state ^= files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0
+    return state
 
 
 def written_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the data stage, (re)written once per application."""
+    """The feature table of the data stage, rewritten when its input files have changed."""
     path = _root(spark, data_dir, "customer_features")
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _WRITTEN:
+    key, state = (spark.sparkContext.applicationId, data_dir), input_state(spark, data_dir)
+    if _WRITTEN.get(key) != state:
         write_table(features(spark, data_dir), path)
-        _WRITTEN.add(key)
+        _WRITTEN[key] = state
     return spark.read.parquet(path)
 
 
@@ -150,16 +161,19 @@ class Trained:
     test: DataFrame
     predictions: dict
     models: dict
+    artifacts: M.Artifacts
     artifacts_path: str
     best: str
+    inputs: int
 
 
 _TRAINED: dict[tuple[str, str], Trained] = {}
 
 
 def _train(spark: SparkSession, data_dir: str) -> Trained:
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key in _TRAINED:
+    """Models of the folder's current input files, trained once per application."""
+    key, inputs = (spark.sparkContext.applicationId, data_dir), input_state(spark, data_dir)
+    if key in _TRAINED and _TRAINED[key].inputs == inputs:
         return _TRAINED[key]
     prep = _prepared(spark, data_dir)
     train = prep.scaled.where(F.col("split") == "train")
@@ -190,7 +204,7 @@ def _train(spark: SparkSession, data_dir: str) -> Trained:
     metrics = write_table(metrics, f"{root}/model_metrics")
     art = M.Artifacts(models[best], prep.medians, prep.categories, prep.repair_medians, prep.scaler)
     art.save(f"{root}/best_model")
-    result = Trained(metrics, balanced, test, preds, models, f"{root}/best_model", best)
+    result = Trained(metrics, balanced, test, preds, models, art, f"{root}/best_model", best, inputs)
     _TRAINED[key] = result
     return result
 
@@ -261,9 +275,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities before saving and after reloading the selected model."""
     t = _train(spark, data_dir)
     feats = written_features(spark, data_dir)
-    prep = _prepared(spark, data_dir)
-    live = M.Artifacts(t.models[t.best], prep.medians, prep.categories, prep.repair_medians, prep.scaler)
-    before = M.score(feats, live).select("customer_id", F.col("churn_probability").alias("probability_before"))
+    before = M.score(feats, t.artifacts).select("customer_id", F.col("churn_probability").alias("probability_before"))
     after = M.score(feats, M.Artifacts.load(spark, t.artifacts_path)).select(
         "customer_id", F.col("churn_probability").alias("probability_after")
     )
