@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wagerwise.functions.constants import NUMERIC_FEATURES
+from wagerwise.functions.constants import MODEL_FEATURES, NUMERIC_FEATURES
+from wagerwise.operators.oversample import nearest_neighbours
 from wagerwise.operators.profiling import SUMMARY_COLUMNS
 from wagerwise.plans import eda_jobs, model_jobs, report_jobs
 from wagerwise.plans.common import features
@@ -64,3 +65,19 @@ def test_models_rank_held_out_customers_at_scale(spark, data_root):
         bad = preds.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count()
         flip = preds.where((F.col("churn_probability") > 0.5) != (F.col("churn_predicted") == 1)).count()
         assert bad == 0 and flip == 0
+
+
+def test_approximate_neighbours_are_near_ones_at_scale(spark, data_root):
+    """At least 95% of the neighbours that new rows may use are among the true 10 nearest."""
+    scaled = model_jobs._prepared(spark, os.path.join(data_root, "sf0.1")).scaled
+    minority = scaled.where("split = 'train' and churned = 1")
+    points = minority.select(F.col("customer_id").alias("id"), F.array(*MODEL_FEATURES).alias("v"))
+    rows = points.collect()
+    ids, v = np.array([r["id"] for r in rows]), np.array([r["v"] for r in rows])
+    square = (v**2).sum(axis=1)
+    distance = square[:, None] + square - 2 * v @ v.T
+    np.fill_diagonal(distance, np.inf)
+    true = dict(zip(ids.tolist(), map(set, ids[np.argsort(distance, axis=1)[:, :10]].tolist())))
+    found = nearest_neighbours(points, 10, exact=False).collect()
+    assert len(found) == len(rows)
+    assert np.mean([x["nid"] in true[r["id"]] for r in found for x in r["nbrs"][:5]]) >= 0.95

@@ -4,18 +4,18 @@ New minority rows are ``x + g (y - x)`` for a minority row ``x``, one of its
 nearest minority neighbours ``y`` and a gap ``g`` in [0, 1).  All choices are
 seeded hashes, so the result does not depend on partitioning.
 
-Neighbour search never pairs every row with every other row.  A bounded set
-of pivot rows (minority rows themselves) splits the minority class into
-cells, each row belonging to the cell of its nearest pivot:
+Neighbours are searched cell by cell.  A bounded set of pivot rows (minority
+rows themselves) splits the minority class into cells, each row belonging to
+the cell of its nearest pivot:
 
 * approximate search (``lsh_oversample``) compares a row only with the rows of
   its ``n_probe`` nearest cells, like an inverted-file index;
 * exact search (``smote_oversample``) starts from that result, whose k-th
   distance ``r`` bounds the true k-th distance, and adds every cell ``c`` that
   the triangle inequality cannot exclude: ``d(x, pivot_c) - radius_c <= r``.
-  The true neighbours all lie in those cells, so the result is exact.
-
-Distances are computed with Spark's array functions inside generated code.
+  The true neighbours all lie in those cells, so the result is exact.  With
+  many features the bound excludes few cells, and the work approaches a
+  comparison of all pairs; use the approximate search for large classes.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def _pick_pivots(points: DataFrame, n: int, seed: int) -> list[tuple[int, list[f
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, exact: bool = True, n_probe: int = 3, seed: int = SEED
+    points: DataFrame, k: int, exact: bool = True, n_probe: int = 6, seed: int = SEED
 ) -> DataFrame:
     """``k`` nearest other rows of every row: ``id``, ``nbrs`` array of (d, nid), nearest first.
 
