@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 #: Text bytes that one block gathers on average.
 BLOCK_BYTES = 16 << 20
 
+#: Words that a tokenizer gets in one call where it keeps them apart.
+RUN = 64
+
 #: First character of a chunk that stands for a whole text.
 WHOLE = "\0"
 
@@ -68,6 +71,9 @@ class TokenizerChunks:
         self.model = Tokenizer.from_file(path)
         self.spaced = bool(self.model.encode(" ", add_special_tokens=False).ids)
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
+        vocabulary = self.model.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
 
     def split(self, text: str) -> list[str]:
         if not text:
@@ -83,8 +89,22 @@ class TokenizerChunks:
         return chunks
 
     def encode(self, chunks: list[str]) -> list[list[int]]:
-        lead = " " if self.spaced else ""
-        texts = [c[1:] if c[:1] == WHOLE else lead + c for c in chunks]
+        if not self.spaced:
+            return self._encode([c[1:] if c[:1] == WHOLE else c for c in chunks])
+        # Words that follow a space are encoded side by side: only the first piece of each holds a space.
+        found = dict.fromkeys(chunks)
+        whole = [c for c in found if c[:1] == WHOLE]
+        found.update(zip(whole, self._encode([c[1:] for c in whole])))
+        rest = [c for c in found if c[:1] != WHOLE]
+        runs = [rest[at : at + RUN] for at in range(0, len(rest), RUN)]
+        for run, ids in zip(runs, self._encode([" " + " ".join(run) for run in runs])):
+            starts = np.flatnonzero(self.opens[ids]).tolist()
+            if len(starts) != len(run):
+                raise ValueError("pieces of this tokenizer cross the spaces between words")
+            found.update((c, ids[a:b]) for c, a, b in zip(run, starts, [*starts[1:], len(ids)]))
+        return [found[c] for c in chunks]
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
@@ -134,8 +154,10 @@ class CodedChunks:
         self.flat = np.concatenate([np.zeros(0, np.uint32), *map(unpack_ints, rows["ids"])])
         self.ends = np.cumsum(self.counts)
 
-    def by_slot(self) -> dict[str, int]:
-        return dict(zip(self.words, range(len(self.words))))
+    def by_word(self) -> dict[str, bytes]:
+        """The ids of each chunk as 32-bit integers."""
+        raw, ends = self.flat.tobytes(), (4 * self.ends).tolist()
+        return {word: raw[a:b] for word, a, b in zip(self.words, [0, *ends], ends)}
 
     def gather(self, slots: np.ndarray) -> np.ndarray:
         """The ids of the chunks in ``slots``, one after the other."""

@@ -65,7 +65,6 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def token_ids(documents, coded, chunker):
     """(doc_id, ids) of a block's documents, from its coded chunks."""
-    slot = coded.by_slot()
+    ids = coded.by_word()
     for doc_id, text in documents:
-        chunks = chunker.split(text)
-        yield doc_id, coded.gather(np.fromiter(map(slot.__getitem__, chunks), np.int64, len(chunks)))
+        yield doc_id, np.frombuffer(b"".join(map(ids.__getitem__, chunker.split(text))), np.uint32)
