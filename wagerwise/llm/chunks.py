@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -210,8 +211,11 @@ def assemble(
         for body in rows["body"]:
             found.update(split(_expand(body).decode()))
         lists: dict[int, list[str]] = {}
-        for word in sorted(found):
+        while found:
+            word = found.pop()
             lists.setdefault(zlib.crc32(word.encode()) % blocks, []).append(word)
+        for words in lists.values():
+            words.sort()
         return pd.DataFrame(
             {"block": rows["block"].iloc[0], "bucket": list(lists), "words": [pack_strings(w) for w in lists.values()]}
         )
@@ -225,7 +229,7 @@ def assemble(
             coded = chunker(path).encode(words[at : at + 4096])
             counts.append(np.fromiter(map(len, coded), np.int64, len(coded)))
             if ids:
-                flat.append(np.fromiter((i for c in coded for i in c), np.uint32, int(counts[-1].sum())))
+                flat.append(np.fromiter(chain.from_iterable(coded), np.uint32, int(counts[-1].sum())))
         table = CodedChunks.__new__(CodedChunks)
         table.counts = np.concatenate(counts)
         table.ends = np.cumsum(table.counts)

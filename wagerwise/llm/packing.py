@@ -25,8 +25,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
 
     def build(_, documents, coded, chunker):
         out = []
-        for doc_id, own in token_ids(documents, coded, chunker):
-            ids = np.append(own, np.uint32(end_id)).astype("<u4", copy=False)
+        for doc_id, ids in token_ids(documents, coded, chunker, end_id):
+            ids = ids.astype("<u4", copy=False)
             for piece, start in enumerate(range(0, len(ids), capacity)):
                 part = ids[start : start + capacity]
                 out.append((doc_id, piece, start, len(part), part.tobytes()))

@@ -28,9 +28,9 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
 
     def build(block, documents, coded, chunker):
         doc_ids, ids = [], []
-        for doc_id, own in token_ids(documents, coded, chunker):
+        for doc_id, own in token_ids(documents, coded, chunker, end_id):
             doc_ids.append(doc_id)
-            ids.append(np.append(own, np.uint32(end_id)))
+            ids.append(own)
         flat = np.concatenate(ids)
         row = (block, doc_ids, [len(x) for x in ids], len(flat), WaveletMatrix.of(flat).to_bytes())
         return pd.DataFrame([row], columns=["shard", "doc_ids", "lengths", "n_tokens", "wavelet"])

@@ -63,8 +63,8 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     return assemble(docs, tokenizer, build, "doc_id long, n_bytes long, n_tokens long", ids=False)
 
 
-def token_ids(documents, coded, chunker):
-    """(doc_id, ids) of a block's documents, from its coded chunks."""
-    ids = coded.by_word()
+def token_ids(documents, coded, chunker, end_id: int):
+    """(doc_id, ids) of a block's documents, from its coded chunks, with ``end_id`` after each."""
+    ids, end = coded.by_word(), np.uint32(end_id).tobytes()
     for doc_id, text in documents:
-        yield doc_id, np.frombuffer(b"".join(map(ids.__getitem__, chunker.split(text))), np.uint32)
+        yield doc_id, np.frombuffer(b"".join([*map(ids.__getitem__, chunker.split(text)), end]), np.uint32)

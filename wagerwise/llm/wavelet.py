@@ -59,8 +59,8 @@ class WaveletMatrix:
         for level, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             bit = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(codes)
-            above[~bit] = codes[:zeros]
-            above[bit] = codes[zeros:] | codes.dtype.type(1 << level)
+            above[np.flatnonzero(~bit)] = codes[:zeros]
+            above[np.flatnonzero(bit)] = codes[zeros:] | codes.dtype.type(1 << level)
             codes = above
         return self.symbols[codes]
 
