@@ -9,8 +9,8 @@ memory of a single task.  Here an exact quantile is found by selection:
 2. one pass counts, per bracket, the values below it and inside it, which
    proves the wanted ranks fall inside (or widens that bracket to the whole
    column);
-3. one pass gathers only the distinct values inside the brackets with their
-   multiplicities, a set whose size is checked before it is collected.
+3. one pass counts the distinct values inside the brackets and keeps, per
+   bracket, the two values at which the running count reaches the wanted ranks.
 
 The interpolated quantile p of n sorted values is taken at position (n-1)p,
 between the values of ranks floor and ceil of it.
@@ -21,13 +21,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerwise.workspace import cut_lineage
 
 DEFAULT_ACCURACY = 200_000
-MAX_CANDIDATES = 2_000_000
 
 
 def _ranks(n: int, p: float) -> tuple[int, int, float]:
@@ -41,7 +40,6 @@ def exact_quantiles(
     columns: Mapping[str, Column],
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
-    max_candidates: int = MAX_CANDIDATES,
 ) -> dict[str, list[float | None]]:
     """Interpolated quantiles ``probs`` of each named column expression.
 
@@ -92,41 +90,29 @@ def exact_quantiles(
             brackets[(i, j)] = (-math.inf, math.inf)
             below[(i, j)] = 0
 
-    # Pass 3: distinct values inside the brackets, with multiplicities.
+    # Pass 3: the values at which running counts inside the brackets reach the ranks.
     parts = []
     for (i, j), (lo, hi) in brackets.items():
         c = F.col(f"c{i}")
         inside = c.isNotNull() & (c >= F.lit(lo)) & (c <= F.lit(hi))
-        parts.append(F.when(inside, F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), c.alias("v"))))
+        r_lo, r_hi, _ = _ranks(first[f"n{i}"], probs[j])
+        at = [F.lit(rank - below[(i, j)]).cast("long").alias(name) for rank, name in ((r_lo, "lo"), (r_hi, "hi"))]
+        parts.append(F.when(inside, F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), c.alias("v"), *at)))
     result: dict[str, list[float | None]] = {n: [None] * len(probs) for n in names}
     if not parts:
         return result
-    cands = (
+    counts = (
         vals.select(F.explode(F.array_compact(F.array(*parts))).alias("k"))
-        .groupBy("k.i", "k.j", "k.v")
+        .groupBy("k.i", "k.j", "k.lo", "k.hi", "k.v")
         .agg(F.count(F.lit(1)).alias("m"))
     )
-    size = cands.count()
-    if size > max_candidates:
-        raise ValueError(
-            f"{size} candidate values exceed {max_candidates}; raise accuracy or max_candidates"
-        )
-    grouped: dict[tuple[int, int], list[tuple[float, int]]] = {}
-    for r in cands.collect():
-        grouped.setdefault((r["i"], r["j"]), []).append((r["v"], r["m"]))
-    for (i, j), items in grouped.items():
-        items.sort()
-        n = first[f"n{i}"]
-        r_lo, r_hi, frac = _ranks(n, probs[j])
-        pos, v_lo, v_hi = below[(i, j)], None, None
-        for v, m in items:
-            if v_lo is None and pos + m > r_lo:
-                v_lo = v
-            if pos + m > r_hi:
-                v_hi = v
-                break
-            pos += m
-        result[names[i]][j] = v_lo + frac * (v_hi - v_lo) if frac else v_lo
+    upto = F.sum("m").over(Window.partitionBy("i", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    reached = counts.withColumn("upto", upto).groupBy("i", "j").agg(
+        *[F.min(F.when(F.col("upto") > F.col(rank), F.col("v"))).alias(f"v_{rank}") for rank in ("lo", "hi")]
+    )
+    for r in reached.collect():
+        _, _, frac = _ranks(first[f"n{r['i']}"], probs[r["j"]])
+        result[names[r["i"]]][r["j"]] = r["v_lo"] + frac * (r["v_hi"] - r["v_lo"]) if frac else r["v_lo"]
     return result
 
 

@@ -209,6 +209,12 @@ def _train(spark: SparkSession, data_dir: str) -> Trained:
     return result
 
 
+def forget(spark: SparkSession, data_dir: str) -> None:
+    """Have the next job write the feature table and train the models of a folder again."""
+    for known in (_WRITTEN, _TRAINED):
+        known.pop((spark.sparkContext.applicationId, data_dir), None)
+
+
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic regression on the balanced training set."""
     t = _train(spark, data_dir)
