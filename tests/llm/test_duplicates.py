@@ -10,7 +10,7 @@ from wagerwise.llm import ngram_join as join
 from wagerwise.llm.groups import components
 from wagerwise.llm.near_vectors import link_vectors
 from wagerwise.llm.neighbours import nearest_neighbours
-from wagerwise.llm.substring_dedup import dedup_substrings
+from wagerwise.llm.substring_dedup import dedup_substrings, repeated_windows
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -102,6 +102,45 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert dedup_substrings(table.limit(0)).count() == 0
 
 
+def test_repeated_windows_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    base = [f"w{k}" for k in rng.integers(0, 900, 400)]
+    texts = []
+    for i in range(60):
+        text = []
+        for _ in range(rng.integers(1, 5)):
+            at, size = rng.integers(0, 350), rng.integers(5, 50)
+            text += [*base[at : at + size], *(f"x{k}" for k in rng.integers(0, 900, rng.integers(0, 9)))]
+        texts.append(text + ["ha", "he", "ho"][: i % 4] * int(rng.integers(0, 40)))
+    first, want = {}, set()
+    for i, text in enumerate(texts):
+        for k in range(len(text) - 9):
+            j, at = first.setdefault(tuple(text[k : k + 10]), (i, k))
+            if j != i or k >= at + 10:
+                want.add((i, k))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = repeated_windows(docs, 10).collect()
+    found = [(r["doc_id"], w["start"] + k) for r in rows for w in r["windows"] for k in range(w["length"])]
+    assert len(found) == len(set(found)) and set(found) == want
+
+
+def test_passages_go_wherever_they_begin_and_end(spark):
+    inside = " ".join(f"word{i}" for i in range(30))
+    han = "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    docs = {
+        1: f"they said {inside} and left",
+        2: f"We heard (again) that {inside}, which is long. {inside[:150]}",
+        3: f"İ {inside}",
+        4: f"甲乙{han}丙",
+        5: f"丁{han}。戊",
+        6: f"己{han[:40]}庚",
+    }
+    table = spark.createDataFrame([*docs.items(), (3, "short")], "doc_id long, text string")
+    rows = [(r["doc_id"], r["text"]) for r in dedup_substrings(table).collect()]
+    found = dict(r for r in rows if r[1] != "short")
+    assert len(rows) == len(docs) + 1 and found == docs | {2: f"We heard (again) that which is long. {inside[:150]}", 3: "İ ", 5: "丁戊"}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(5)

@@ -2,112 +2,189 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-import regex
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerwise.llm.groups import with_least
 from wagerwise.llm.storage import stored
-from wagerwise.llm.words import words
+from wagerwise.llm.words import mix, word_hashes
 
-#: Where a unit ends: line breaks, white space after a sentence, and before a capital.
-_BREAK = regex.compile(r"\s*\n\s*|(?<=[.!?…])\s+|\s+(?=\p{Lu})")
+#: Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff"
 
+#: A word, or a single letter where words have no spaces between them.
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|([{_UNSPACED}])")
+_SPACE = re.compile(r".*\s", re.DOTALL)
 
-def units(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of the lines of a text, cut further where sentences start.
 
-    Extracted pages often run paragraphs together, so a repeated passage may begin
-    and end within a line; sentence starts still line up with its other copies.
+def _hashes(text: str) -> np.ndarray:
+    return word_hashes([m[0].lower() for m in _WORD.finditer(text)])
+
+
+def _over(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
+    """``join`` over every ``size`` values in a row, by doubling; it may meet a value twice."""
+    if len(values) < size:
+        return values[:0]
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = join(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _chain(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(a * np.uint64(0x9E3779B97F4A7C15) + b)
+
+
+def window_runs(hashes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows of ``size`` words that share an anchor: (start, length, anchor, digest).
+
+    The anchor of a window is the least hash of the shorter word groups in it, so equal
+    windows have equal anchors wherever they stand, and so have most windows next to
+    them.  The digest stands for all words of the run.  Runs of a text that overlap the
+    first one with the same words get digests of their own: a text that goes round in
+    a short circle does not repeat itself before a whole window has passed.
     """
-    start = 0
-    for cut in _BREAK.finditer(text):
-        if cut.end() > start:
-            yield start, cut.end()
-            start = cut.end()
-    if start < len(text):
-        yield start, len(text)
-
-
-def repeated_spans(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """Spans of text that repeat earlier text: (doc_id, removed, kept).
-
-    Units are normalised to their lower-case words and grouped by digest over the
-    whole corpus.  The earliest occurrence, by ``doc_id`` and then position, stays;
-    later ones are repeats.  Consecutive repeats are removed together if they hold
-    at least ``min_words`` words, so a short common phrase alone never is.  Both
-    columns are arrays of (start, end) in characters of the original text; only
-    documents that lose text have a row.
+    short = size // 3 + 1
+    reach = size - short + 1
+    windows, anchors = _over(hashes, size, _chain), _over(_over(hashes, short, _chain), reach, np.minimum)
+    at = np.arange(len(anchors))
+    first = np.append(True, anchors[1:] != anchors[:-1])[: len(at)]
+    since = at - np.maximum.accumulate(np.where(first, at, 0))
+    # One word group lies in ``reach`` windows at most; further ones hold another like it.
+    start = np.flatnonzero(since % reach == 0)
+    length = np.diff(np.append(start, len(at)))
+    digest = _chain(_chain(windows[start], windows[start + length - 1]), length.astype(np.uint64))
+    if len(np.unique(digest)) < len(digest):
+        seen: dict = {}
+        for i, (value, begin) in enumerate(zip(digest.tolist(), start.tolist())):
+            known = seen.setdefault(value, [begin, 0])
+            if 0 < begin - known[0] < size:
+                known[1] += 1
+                digest[i] += np.uint64(known[1])
+    return start, length, anchors[start], digest
+
+
+def repeated_windows(docs: DataFrame, min_words: int = 25) -> DataFrame:
+    """Where texts repeat earlier text: (doc_id, text_hash, windows), an array of (start, length).
+
+    Every ``min_words`` words in a row are a window, and ``start`` is the number of its
+    first word.  A window is a repeat if the same words, in any case and punctuation,
+    stand in a document with a smaller ``doc_id`` or earlier in the same one without
+    overlap.  The result is exact but for collisions of 64-bit hashes.
+
+    Runs of windows that occur elsewhere as a whole are settled by their digest.  Only
+    where a passage begins or ends do runs with one anchor differ, and there each
+    window is compared by itself.
     """
-
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for unit, (start, end) in enumerate(units(text)):
-                    found = words(text[start:end])
-                    value = xxhash.xxh3_64_intdigest(" ".join(found)) - (1 << 63)
-                    out.append((doc_id, unit, start, end, len(found), value))
-            yield pd.DataFrame(out, columns=["doc_id", "unit", "start", "end", "words", "digest"])
-
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInPandas(digest, "doc_id long, unit int, start int, end int, words int, digest long")
-    found = stored(found, "text-units").withColumn("at", F.struct("doc_id", "unit"))
-    # Units without words repeat nothing themselves but do not interrupt a passage.
-    later = with_least(found.where("words > 0"), ["digest", "words"], "at").where("at != least")
-    blank = found.where("words = 0")
-    marked = later.select("doc_id", "unit", "start", "end", "words").unionByName(
-        blank.select("doc_id", "unit", "start", "end", "words")
+    texts = docs.where("text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
     )
-    lists = marked.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("unit", "start", "end", "words"))).alias("u"))
+
+    def table(batch: pd.DataFrame, found: list[tuple], names: list[str]) -> pd.DataFrame:
+        """One row for each entry of the arrays found in each text of a batch."""
+        rows = {c: np.repeat(batch[c].to_numpy(), [len(f[0]) for f in found]) for c in key}
+        for name, values in zip(names, zip(*found)):
+            values = np.concatenate(values)
+            rows[name] = values.view(np.int64) if values.dtype == np.uint64 else values
+        return pd.DataFrame(rows)
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for doc_id, found in zip(batch["doc_id"], batch["u"]):
-                spans, last = [], -2
-                for unit in found:
-                    if unit["unit"] == last + 1:
-                        spans[-1][1] = unit["end"]
-                        spans[-1][2] += unit["words"]
-                    else:
-                        spans.append([unit["start"], unit["end"], unit["words"]])
-                    last = unit["unit"]
-                removed = [(a, b) for a, b, n in spans if n >= min_words]
-                if removed:
-                    edges = [0, *(x for span in removed for x in span), None]
-                    kept = [(a, b) for a, b in zip(edges[::2], edges[1::2]) if a != b]
-                    out.append((doc_id, removed, kept))
-            yield pd.DataFrame(out, columns=["doc_id", "removed", "kept"])
-
-    span = "array<struct<start:int,end:int>>"
-    return lists.mapInPandas(runs, f"doc_id long, removed {span}, kept {span}")
+            if len(batch):
+                found = [window_runs(_hashes(text), min_words) for text in batch["text"]]
+                yield table(batch, found, ["start", "length", "anchor", "digest"])
+
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                found = []
+                for text, near in zip(batch["text"], batch["runs"]):
+                    start = np.concatenate([np.arange(r["start"], r["start"] + r["length"]) for r in near])
+                    found.append((start, _over(_hashes(text), min_words, _chain)[start]))
+                yield table(batch, found, ["start", "digest"]).assign(length=1)
+
+    # Rows may share an id and differ in text.
+    key = ["doc_id", "text_hash"]
+    at = F.struct(*key, "start")
+    columns = [*key, "start", "length"]
+    schema = "doc_id long, text_hash long, start int, length int, digest long"
+    found = stored(texts.mapInPandas(runs, f"{schema}, anchor long"), "text-runs")
+    found = with_least(found, ["anchor"], "digest").select(*columns, "anchor", "digest")
+    found = stored(found, "shared-runs").withColumn("at", at)
+    whole = with_least(found, ["digest"], "at").where("at != least").select(*columns)
+
+    firsts = found.groupBy("digest").agg(F.min(F.struct("at", "length", "anchor")).alias("f"))
+    firsts = stored(firsts.select("digest", "f.at.*", "f.length", "f.anchor"), "first-runs")
+    edges = with_least(firsts, ["anchor"], "digest").groupBy(*key).agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    windows = texts.join(edges, key).mapInPandas(single, schema)
+    windows = with_least(stored(windows, "edge-windows").withColumn("at", at), ["digest"], "at")
+    same = (F.col("doc_id") == F.col("least.doc_id")) & (F.col("text_hash") == F.col("least.text_hash"))
+    apart = ~same | (F.col("start") >= F.col("least.start") + min_words)
+    repeats = whole.unionByName(windows.where(apart).select(*columns))
+    return repeats.groupBy(*key).agg(F.collect_list(F.struct("start", "length")).alias("windows"))
+
+
+def spans(text: str, windows: list, min_words: int) -> list[tuple[int, int]]:
+    """Character spans of the words in ``windows``, with the space and marks that belong to them.
+
+    Two letters of a script without spaces count as a word; spans of fewer than
+    ``min_words`` words are left out.
+    """
+    found = list(_WORD.finditer(text))
+    edge = np.zeros(len(found) + 1, np.int64)
+    for w in windows:
+        edge[w["start"]] += 1
+        edge[w["start"] + w["length"] + min_words - 1] -= 1
+    inside = np.concatenate([[0], np.cumsum(edge[:-1]) > 0, [0]]).astype(np.int8)
+
+    def cut(word: int) -> int:
+        """Where the text before a word ends: after the last space, if there is one."""
+        if word in (0, len(found)):
+            return len(text) if word else 0
+        end = found[word - 1].end()
+        space = _SPACE.match(text, end, found[word].start())
+        return space.end() if space else found[word].start()
+
+    out = []
+    for a, b in zip(np.flatnonzero(np.diff(inside) == 1).tolist(), np.flatnonzero(np.diff(inside) == -1).tolist()):
+        if sum(0.5 if m[1] else 1 for m in found[a:b]) >= min_words:
+            out.append((cut(a), cut(b)))
+    return out
 
 
 def dedup_substrings(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """``docs`` without the passages that repeat earlier ones (see ``repeated_spans``).
+    """``docs`` without the passages of ``min_words`` words or more that repeat earlier ones.
 
+    The first occurrence, by ``doc_id`` and then position, stays (see
+    ``repeated_windows``).  Passages may begin and end anywhere in a sentence.
     Every row and column stays; ``text`` loses the repeats and a new last column
-    ``removed_spans`` lists where they stood in the original, empty if nowhere.
-    Null and empty texts are left as they are.  A text that repeats others
-    throughout becomes empty.
+    ``removed_spans`` lists where they stood in the original, as (start, end) in
+    characters, empty if nowhere.  Null and empty texts are left as they are.  A text
+    that repeats others throughout becomes empty.
     """
-    spans = repeated_spans(docs, min_words).select(
-        F.col("doc_id").alias("_doc_id"), F.struct("removed", "kept").alias("_spans")
-    )
-    # Characters from each kept span, the last one reaching to the end.
-    kept = F.transform(
-        "_spans.kept",
-        lambda s: F.substring("text", s["start"] + 1, F.coalesce(s["end"], F.length("text")) - s["start"]),
-    )
-    joined = docs.join(stored(spans, "repeated-spans"), F.col("doc_id") == F.col("_doc_id"), "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
+
+    @F.pandas_udf("array<struct<start:int,end:int>>")
+    def removed(texts: pd.Series, windows: pd.Series) -> pd.Series:
+        return pd.Series([None if w is None else spans(t, w, min_words) for t, w in zip(texts, windows)], dtype=object)
+
+    repeats = repeated_windows(docs, min_words).toDF("_doc_id", "_text_hash", "_windows")
+    same = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    joined = docs.join(stored(repeats, "repeated-windows"), same, "left")
+    # Texts without repeats need not go through Python.
+    joined = joined.withColumn("_removed", removed(F.when(F.col("_windows").isNotNull(), F.col("text")), "_windows"))
+    ends = F.concat(F.array(F.lit(0)), "_removed.end")
+    starts = F.concat("_removed.start", F.array(F.length("text")))
+    kept = F.zip_with(ends, starts, lambda a, b: F.substring("text", a + 1, b - a))
+    text = F.when(F.size("_removed") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
     none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int>>")
     return joined.select(
         *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns),
-        F.coalesce("_spans.removed", none).alias("removed_spans"),
+        F.coalesce("_removed", none).alias("removed_spans"),
     )
