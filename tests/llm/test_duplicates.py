@@ -175,6 +175,8 @@ def test_neighbours_equal_brute_force_when_all_lists_are_probed(vectors):
         score = valid @ valid[q]
         score[q] = -np.inf
         assert [near[k][1] for k in range(1, 6)] == pytest.approx(np.sort(score)[::-1][:5].tolist())
+    part = nearest_neighbours(table, F.col("vec_id") % 7 == 0, top=20, probe_share=0.1, min_probes=1)
+    assert {r["count"] for r in part.groupBy("query_id").count().collect()} == {20}
     few = table.where("vec_id < 3 or vec_id > 999")
     assert nearest_neighbours(few, F.lit(True)).count() == 6
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0

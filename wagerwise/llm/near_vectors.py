@@ -87,7 +87,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, sigmas: float = 4.
         return alone
 
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
-    points = v.sample(classes.select(F.col("id").alias("vec_id"), "vector"))
+    _, points = v.sample(classes.select(F.col("id").alias("vec_id"), "vector"))
     index = classes.sparkSession.sparkContext.broadcast(Quantiser(unit(points), v.cell_count(total), threshold, sigmas))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

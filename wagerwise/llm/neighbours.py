@@ -37,7 +37,9 @@ def nearest_neighbours(
     over the columns.  A query probes the closest ``probe_share`` of the lists, at
     least ``min_probes``.  In a list, distances grow by blocks of columns; a candidate
     is abandoned once its partial distance is significantly beyond what ``top``
-    sampled vectors already reach.  Embeddings without clusters need the default
+    sampled vectors already reach.  Those sampled vectors are candidates themselves,
+    from whatever list, so every query gets ``top`` rows if there are as many other
+    vectors.  Embeddings without clusters need the default
     share for a recall above 0.9; clustered ones do with less.
     """
     found = v.usable(vectors)
@@ -55,39 +57,59 @@ def nearest_neighbours(
         rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(0, longest - (x**2).sum(axis=1)))
         return np.column_stack([x, rest]) @ turn
 
-    points = v.sample(found)
+    ids, points = v.sample(found)
     centres = v.cluster(rotated(points, False), v.cell_count(total))
     probes = min(len(centres), max(min_probes, int(np.ceil(probe_share * len(centres)))))
-    shared = found.sparkSession.sparkContext.broadcast((points, centres))
+    shared = found.sparkSession.sparkContext.broadcast((ids, points, centres))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 whole = np.stack(batch["vector"])
-                cell = v.nearest(rotated(whole, False), shared.value[1])
+                cell = v.nearest(rotated(whole, False), shared.value[2])
                 yield pd.DataFrame({"vec_id": batch["vec_id"], "cell": cell, "body": [v.to_bytes(x) for x in whole]})
 
+    def best(query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> np.ndarray:
+        """Which entries, sorted by query, to keep: the ``top`` of each query, nearest first."""
+        order = np.lexsort((ids, -score, query))
+        query = query[order]
+        return order[np.arange(len(query)) - np.searchsorted(query, query) < top]
+
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        points, centres = shared.value
+        ids, points, centres = shared.value
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
                 whole = np.stack(part["vector"])
                 # The query itself may be among the sampled vectors.
+                score = np.where(part["vec_id"].to_numpy()[:, None] == ids, -np.inf, whole @ points.T)
                 reached = np.full(len(part), -np.inf)
                 if len(points) > top:
-                    reached = np.partition(whole @ points.T, -top - 1, axis=1)[:, -top - 1]
+                    reached = np.partition(score, -top, axis=1)[:, -top]
+                q, x = np.nonzero((score >= reached[:, None]) & (score > -np.inf))
+                kept = best(q, ids[x], score[q, x])
+                q, x = q[kept], x[kept]
+                ends = np.searchsorted(q, np.arange(1, len(part)))
+                exact = np.einsum("ij,ij->i", whole[q], points[x])
                 far = (centres**2).sum(axis=1) / 2 - rotated(whole, True) @ centres.T
-                cell = np.argpartition(far, probes - 1, axis=1)[:, :probes].ravel()
-                row = np.repeat(np.arange(len(part)), probes)
-                body = np.array([v.to_bytes(x) for x in whole], object)
                 yield pd.DataFrame(
-                    {"query_id": part["vec_id"].to_numpy()[row], "cell": cell, "reached": reached[row], "body": body[row]}
+                    {
+                        "vec_id": part["vec_id"].to_numpy(),
+                        "cells": list(np.argpartition(far, probes - 1, axis=1)[:, :probes]),
+                        "reached": reached,
+                        "body": [v.to_bytes(x) for x in whole],
+                        "near": np.split(ids[x], ends),
+                        "scores": np.split(exact, ends),
+                    }
                 )
 
     lists = stored(found.mapInPandas(place, "vec_id long, cell int, body binary"), "lists")
-    asks = stored(queries.mapInPandas(probe, "query_id long, cell int, reached double, body binary"), "probes")
-    lists, asks = v.tiled(lists, asks.withColumnRenamed("query_id", "vec_id"), "vec_id", TILE)
+    columns = "vec_id long, cells array<int>, reached double, body binary, near array<long>, scores array<double>"
+    asks = stored(queries.mapInPandas(probe, columns), "probes")
+    sampled = asks.select(F.col("vec_id").alias("query_id"), F.explode(F.arrays_zip("near", "scores")).alias("s"))
+    sampled = sampled.select("query_id", F.col("s.near").alias("vec_id"), F.col("s.scores").alias("score"))
+    asks = asks.select("vec_id", F.explode("cells").alias("cell"), "reached", "body")
+    lists, asks = v.tiled(lists, asks, "vec_id", TILE)
 
     def scan(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -112,14 +134,14 @@ def nearest_neighbours(
                     near = far * ((dimension + 1) / end) <= limit[q] * slack
                     q, x, far = q[near], x[near], far[near]
                 score = np.einsum("ij,ij->i", query[q], whole[x])
-                order = np.lexsort((ids[x], -score, q))
-                q, x, score = q[order], x[order], score[order]
-                best = np.arange(len(q)) - np.searchsorted(q, q) < top
-                out.append(pd.DataFrame({"query_id": own[q[best]], "vec_id": ids[x[best]], "score": score[best]}))
+                kept = best(q, ids[x], score)
+                out.append(pd.DataFrame({"query_id": own[q[kept]], "vec_id": ids[x[kept]], "score": score[kept]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     key = ["cell", "i", "j"]
     hits = lists.groupBy(*key).cogroup(asks.groupBy(*key)).applyInPandas(scan, "query_id long, vec_id long, score double")
+    # Sampled vectors of probed lists are found twice.
+    hits = hits.unionByName(sampled).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
         "query_id", "rank", "vec_id", "score"

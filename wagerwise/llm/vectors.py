@@ -19,10 +19,10 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def sample(vectors: DataFrame, size: int = SAMPLE) -> np.ndarray:
-    """Up to ``size`` vectors, chosen by the hash of their id."""
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).select("vector").toPandas()
-    return np.stack(rows["vector"]).astype(np.float64)
+def sample(vectors: DataFrame, size: int = SAMPLE) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of up to ``size`` rows, chosen by the hash of their id."""
+    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).select("vec_id", "vector").toPandas()
+    return rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(np.float64)
 
 
 def cluster(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
