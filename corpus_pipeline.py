@@ -15,12 +15,14 @@ from wagerwise.llm.jobs import TOXIC_SCORE, pack_documents
 from wagerwise.llm.ngram_join import ngram_join
 from wagerwise.llm.storage import stored
 from wagerwise.llm.substring_dedup import dedup_substrings
-from wagerwise.llm.toxicity import fit_toxicity, score_toxicity
+from wagerwise.llm.toxicity import fit_toxicity, learned, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that a model of the toxicity labels scores below the limit."""
+    """Keep documents that a model of the toxicity labels scores below the limit, or all without labels."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not learned(model):
+        return docs
     return score_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
 
 

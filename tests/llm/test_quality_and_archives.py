@@ -5,6 +5,8 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_toxic
+from wagerwise.llm.jobs import toxicity_scores
 from wagerwise.llm.storage import fresh_path
 from wagerwise.llm.toxicity import fit_toxicity, score_toxicity
 from wagerwise.llm.warc import MAGIC, read_warc, write_warc
@@ -32,6 +34,16 @@ def test_scores_of_empty_texts_and_of_a_model_without_labels(spark):
     assert score_toxicity(docs.limit(0), fit_toxicity(docs, labels)).count() == 0
 
 
+def test_no_document_is_toxic_without_usable_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "text")], "doc_id long, text string")
+    for k, labels in enumerate([[], [(1, None)], [(9, 1)]]):
+        folder = tmp_path / str(k)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        assert drop_toxic(spark, docs, str(folder)).count() == 3
+        assert {r["predicted"] for r in toxicity_scores(spark, str(folder)).collect()} == {0}
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>é</p>" * 300
     trap = f"<pre>{MAGIC}WARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n{MAGIC}</pre>"

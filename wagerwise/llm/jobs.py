@@ -11,7 +11,7 @@ from wagerwise.llm import neighbours, ngram_join, packing, shards, tokenization
 from wagerwise.llm.near_vectors import link_vectors
 from wagerwise.llm.storage import fresh_path
 from wagerwise.llm.substring_dedup import dedup_substrings
-from wagerwise.llm.toxicity import fit_toxicity, score_toxicity
+from wagerwise.llm.toxicity import fit_toxicity, learned, score_toxicity
 from wagerwise.llm.warc import read_warc, write_warc
 
 #: Tokens that a training sequence holds.
@@ -89,13 +89,15 @@ def _held_out() -> Column:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity with a model that has not seen the held-out quarter."""
+    """Score every document for toxicity with a model that has not seen the held-out quarter.
+
+    No document is predicted to be toxic if there was nothing to learn from.
+    """
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = fit_toxicity(docs, labels.where(~_held_out()))
     scored = score_toxicity(docs.select("doc_id", "text"), model)
-    return scored.select(
-        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    )
+    toxic = (F.col("score") >= TOXIC_SCORE) & F.lit(learned(model))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", toxic.cast("int").alias("predicted"))
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, epo
     return model["index"].to_numpy(np.int64)[1:], model["weight"].to_numpy(np.float64)[1:], bias
 
 
+def learned(model: tuple) -> bool:
+    """Whether a model tells anything about a text; without usable labels it scores all 0.5."""
+    index, _, bias = model
+    return len(index) > 0 or bias != 0
+
+
 def score_toxicity(docs: DataFrame, model: tuple, column: str = "score") -> DataFrame:
     """``docs`` with a ``column`` from 0 to 1, higher for texts likelier to be toxic.
 
