@@ -27,9 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-equal ones."""
+    """Keep the document with the smallest id of each group of near-equal ones, and rows with equal id and text once."""
     linked = ngram_join(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(linked, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(stored(linked, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    # Ids are seldom repeated, so only the texts of those that are get compared.
+    again = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from wagerwise.llm import ngram_join as join
 from wagerwise.llm.groups import components
 from wagerwise.llm.near_vectors import link_vectors
@@ -63,6 +64,13 @@ def test_ngram_join_equals_brute_force(spark, monkeypatch, block):
     assert join.ngram_join(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "one text here"), (1, "one text here"), (2, "something else"), (2, "with the same id"), (3, "One text here!"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in drop_near_copies(spark, docs, "").collect()]
+    assert sorted(found, key=str) == [(1, "one text here"), (2, "something else"), (2, "with the same id"), (4, None)]
+
+
 def test_pruning_keeps_pairs_that_may_reach_the_threshold():
     needed = join.needed_matches(0.8, 1e-6)
     assert list(needed) == sorted(needed)
