@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wagerwise.operators.ledger import latest_version
-from wagerwise.operators.quantiles import exact_quantiles
+from wagerwise.operators.quantiles import exact_quantiles, select_ranks
 from wagerwise.operators.ranking import hash_bucket, running_sums
 
 
@@ -28,13 +28,21 @@ def test_exact_quantiles_match_numpy(spark, seed):
     pdf = pd.DataFrame({"a": heavy_ties, "b": skewed, "c": with_nulls, "d": constant})
     df = spark.createDataFrame(pdf).select(*[F.when(~F.isnan(c), F.col(c)).alias(c) for c in "abcd"])
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    # A small sketch forces loose brackets, so the verification and widening paths run.
-    for accuracy in (10, 200_000):
-        got = exact_quantiles(df, {c: F.col(c) for c in "abcd"}, probs, accuracy=accuracy)
-        for c in "abcd":
-            vals = pdf[c].dropna().to_numpy()
-            for p, q in zip(probs, got[c]):
-                assert q == pytest.approx(_interp(vals, p), rel=1e-12, abs=1e-12), (c, p, accuracy)
+    got = exact_quantiles(df, {c: F.col(c) for c in "abcd"}, probs)
+    for c in "abcd":
+        vals = pdf[c].dropna().to_numpy()
+        for p, q in zip(probs, got[c]):
+            assert q == pytest.approx(_interp(vals, p), rel=1e-12, abs=1e-12), (c, p)
+
+
+def test_values_at_ranks_over_the_whole_range_of_doubles(spark):
+    tiny, inf = 5e-324, float("inf")
+    values = [-inf, -1.7e308, -1.0, -0.5, -3 * tiny, 0.0, tiny, 2.2250738585072014e-308, 0.1, 1.0]
+    values += [np.nextafter(2.0, 0), 2.0, np.nextafter(2.0, 3), 8.0, 1024.0, 1e22, 1.7976931348623157e308, inf]
+    values = [float(v) for v in values]
+    df = spark.createDataFrame([(v,) for v in reversed(values)] + [(None,)], "x double")
+    ranks = list(range(1, len(values) + 1))
+    assert select_ranks(df, {"x": F.col("x")}, {"x": ranks}) == {"x": values}
 
 
 def test_exact_quantiles_of_an_empty_column(spark):

@@ -10,8 +10,9 @@ the map side before the shuffle and never lands whole in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerwise.functions.columns import mean_of, safe_ratio, ts_literal, whole_days
@@ -47,18 +48,28 @@ FEATURE_COLUMNS = (
 )
 
 
-def customer_measures(ledger: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
+def customer_measures(
+    ledger: DataFrame,
+    as_of: _dt.datetime | Column = AS_OF,
+    keys: Sequence[str] = ("customer_id",),
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """All per-customer bet measures from one aggregate over the ledger.
 
     Counts and sums ignore nulls and give 0 when every value is null; means,
     maxima and balances are null without values.  The final balance is that of
     the last bet (by bet_date, then transaction_id) that reports one.
+
+    ``keys`` may group by more than the customer, ``as_of`` may be one of those
+    keys, and ``extra`` names further aggregates of the same pass.
     """
+    extra = extra or {}
+    as_of = as_of if isinstance(as_of, Column) else ts_literal(as_of)
     zero_money = F.lit(0).cast("decimal(20,2)")
     balance_key = F.when(
         F.col("balance_after").isNotNull(), F.struct(F.col("bet_date"), F.col("transaction_id"))
     )
-    agg = ledger.groupBy("customer_id").agg(
+    agg = ledger.groupBy(*keys).agg(
         F.count("stake").alias("total_bets"),
         F.coalesce(F.sum("stake"), zero_money).cast("decimal(20,2)").alias("total_staked"),
         mean_of(F.col("stake")).alias("avg_stake"),
@@ -72,18 +83,20 @@ def customer_measures(ledger: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFra
         F.max_by("balance_after", balance_key).alias("final_balance"),
         F.min("balance_after").alias("min_balance"),
         F.max("balance_after").alias("max_balance"),
+        *[column.alias(name) for name, column in extra.items()],
     )
     span = whole_days("first_bet_date", F.col("last_bet_date"))
     return agg.select(
-        "customer_id",
+        *keys,
         *BET_AGGREGATE_COLUMNS,
         "final_balance",
         safe_ratio(F.col("win_count"), F.col("total_bets")).alias("win_rate"),
-        whole_days("last_bet_date", ts_literal(as_of)).alias("days_since_last_bet"),
+        whole_days("last_bet_date", as_of).alias("days_since_last_bet"),
         span.alias("active_days_span"),
         safe_ratio(F.col("total_bets"), F.greatest(span, F.lit(1))).alias("bet_frequency"),
         "min_balance",
         "max_balance",
+        *extra,
     )
 
 
@@ -120,14 +133,16 @@ def customer_features(
     attributes: DataFrame,
     labels: DataFrame,
     as_of: _dt.datetime = AS_OF,
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """The 31-column feature table: one row per current profile.
 
     Measures are aggregated before the join (the profile key is unique), so
     the join is one-to-one and carries no ledger skew.  Customers without bets
-    get null measures, counts included; orphan bets give no row.
+    get null measures, counts included; orphan bets give no row.  ``extra``
+    names further ledger aggregates to append as columns.
     """
-    measures = customer_measures(ledger, as_of)
+    measures = customer_measures(ledger, as_of, extra=extra)
     attrs = attributes.select(
         "customer_id", "support_tickets", "promo_bets_pct", "responsible_gambling_flags"
     )
@@ -137,5 +152,5 @@ def customer_features(
         .join(measures, "customer_id", "left")
         .join(attrs, "customer_id", "left")
         .join(lab, "customer_id", "left")
-        .select(*FEATURE_COLUMNS)
+        .select(*FEATURE_COLUMNS, *(extra or {}))
     )

@@ -224,11 +224,12 @@ def win_payout(stake: Column, odds: Column) -> Column:
     return F.round(stake * (odds - F.lit(1)), 2).cast("decimal(10,2)")
 
 
-def settle_bets(ledger: DataFrame, odds_floor: str = ODDS_FLOOR) -> DataFrame:
+def settle_bets(ledger: DataFrame, odds_floor: str = ODDS_FLOOR, keep: tuple[str, ...] = ()) -> DataFrame:
     """Settle each bet from its recorded stake and odds.
 
     Odds are floored at ``odds_floor``; implied probability is 1 / odds; a win
     pays stake x (odds - 1) rounded half up to cents, a loss costs the stake.
+    ``keep`` names further ledger columns to return.
     """
     floor = F.lit(odds_floor).cast("decimal(6,2)")
     settled_odds = F.when(F.col("odds").isNotNull(), F.greatest(F.col("odds"), floor)).cast(
@@ -240,6 +241,7 @@ def settle_bets(ledger: DataFrame, odds_floor: str = ODDS_FLOOR) -> DataFrame:
     )
     return ledger.select(
         "transaction_id",
+        *keep,
         settled_odds.alias("settled_odds"),
         F.try_divide(F.lit(1.0), settled_odds.cast("double")).alias("implied_prob"),
         pnl.alias("settled_pnl"),
@@ -361,6 +363,11 @@ def unique_movements(cash_movements: DataFrame) -> DataFrame:
     return cash_movements.dropDuplicates(["movement_id"])
 
 
+def deposits(cash_movements: DataFrame) -> DataFrame:
+    """Deposits, each movement counted once."""
+    return unique_movements(cash_movements).where(_movement_kind() == "deposit")
+
+
 def cash_totals(cash_movements: DataFrame) -> DataFrame:
     """Per customer: total deposited (opening deposit included) and withdrawn."""
     kind = _movement_kind()

@@ -1,16 +1,11 @@
 """Exact quantiles of many columns without gathering any column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a column in the
-memory of a single task.  Here an exact quantile is found by selection:
-
-1. one pass computes each column's non-null count and a tight bracket around
-   every wanted rank with ``percentile_approx`` (rank error at most
-   n / accuracy);
-2. one pass counts, per bracket, the values below it and inside it, which
-   proves the wanted ranks fall inside (or widens that bracket to the whole
-   column);
-3. one pass counts the distinct values inside the brackets and keeps, per
-   bracket, the two values at which the running count reaches the wanted ranks.
+memory of a single task.  Here the value at a rank is found digit by digit:
+doubles become 64-bit integers of the same order, and four passes each count
+the values by their next 16 bits, among those that share the bits found so far.
+A pass is one aggregate with at most 65,536 groups per wanted rank, whatever
+the number of rows.
 
 The interpolated quantile p of n sorted values is taken at position (n-1)p,
 between the values of ranks floor and ceil of it.
@@ -19,6 +14,7 @@ between the values of ranks floor and ceil of it.
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,93 +22,103 @@ from pyspark.sql import functions as F
 
 from wagerwise.workspace import cut_lineage
 
-DEFAULT_ACCURACY = 200_000
+_DIGIT_BITS = 16
+
+
+def order_key(x: Column) -> Column:
+    """A 64-bit integer that orders doubles as they order themselves, NaN last.
+
+    It is the bit pattern of the absolute value, with the sign of the value.
+    """
+    size = F.abs(x)
+    power = lambda e: F.greatest(F.lit(-1022), F.least(F.lit(1023), e))
+    guess = power(F.coalesce(F.floor(F.log2(size)), F.lit(-1022)).cast("int"))
+    scaled = size / F.pow(F.lit(2.0), guess)
+    # The logarithm may round across a power of two.
+    exponent = power(guess + F.when(scaled >= 2, 1).when(scaled < 1, -1).otherwise(0))
+    fraction = (size / F.pow(F.lit(2.0), exponent) * F.lit(float(1 << 52))).cast("long")
+    bits = (
+        F.when(F.isnan(x), F.lit((2047 << 52) + (1 << 51)))
+        .when(size == F.lit(math.inf), F.lit(2047 << 52))
+        .otherwise((exponent + 1022).cast("long") * F.lit(1 << 52) + fraction)
+    )
+    return F.when(x < 0, -bits).otherwise(bits)
+
+
+def _value_of(key: int) -> float:
+    value = struct.unpack("<d", struct.pack("<q", abs(key)))[0]
+    return -value if key < 0 else value
+
+
+def _select(values: DataFrame, ranks: Mapping[int, Sequence[int]]) -> dict[tuple[int, int], float]:
+    """For columns ``c0``, ``c1``, ... the value at each wanted rank, counting from 1."""
+    spark = values.sparkSession
+    wanted = sorted({(i, r) for i, own in ranks.items() for r in own})
+    if not wanted:
+        return {}
+    listed = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"c{i}").alias("x")) for i in ranks])
+    each = values.select(F.explode(listed).alias("e")).where("e.x IS NOT NULL")
+    keys = each.select("e.i", order_key(F.col("e.x")).alias("key"))
+    # Of each wanted rank: the bits found so far, and the rank left among the values that share them.
+    found = {(i, r): (0, r) for i, r in wanted}
+    for shift in range(64 - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        above = shift + _DIGIT_BITS
+        targets = spark.createDataFrame(
+            [(i, r, *found[i, r]) for i, r in wanted], "i int, rank long, parent long, left long"
+        )
+        digits = keys.select(
+            "i",
+            (F.shiftright("key", above) if above < 64 else F.lit(0).cast("long")).alias("parent"),
+            F.shiftright("key", shift).alias("digits"),
+        )
+        counts = (
+            digits.join(F.broadcast(targets.select("i", "parent").distinct()), ["i", "parent"])
+            .groupBy("i", "parent", "digits")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        upto = F.sum("n").over(Window.partitionBy("i", "parent").orderBy("digits"))
+        reached = counts.withColumn("upto", upto).join(F.broadcast(targets), ["i", "parent"])
+        hits = reached.where((F.col("upto") >= F.col("left")) & (F.col("upto") - F.col("n") < F.col("left")))
+        for row in hits.collect():
+            found[row["i"], row["rank"]] = (row["digits"], row["left"] - row["upto"] + row["n"])
+    return {target: _value_of(key) for target, (key, _) in found.items()}
+
+
+def _columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    # Several passes follow: materialise the projected columns once (in the
+    # shared checkpoint folder) instead of recomputing the input plan per pass.
+    return cut_lineage(df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns.values())]))
 
 
-def _ranks(n: int, p: float) -> tuple[int, int, float]:
-    h = (n - 1) * p
-    lo = math.floor(h)
-    return lo, min(lo + 1, n - 1) if h > lo else lo, h - lo
+def select_ranks(
+    df: DataFrame, columns: Mapping[str, Column], ranks: Mapping[str, Sequence[int]]
+) -> dict[str, list[float]]:
+    """The values at given ranks of each column's sorted non-null values, counting from 1.
+
+    A rank must not exceed the number of values.
+    """
+    names = list(columns)
+    got = _select(_columns(df, columns), {i: ranks[c] for i, c in enumerate(names)}) if names else {}
+    return {c: [got[i, r] for r in ranks[c]] for i, c in enumerate(names)}
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: Mapping[str, Column],
-    probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, columns: Mapping[str, Column], probs: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Interpolated quantiles ``probs`` of each named column expression.
 
     Nulls are ignored; a column without values gives ``None`` quantiles.
     """
     names = list(columns)
-    # Several passes follow: materialise the projected columns once (in the
-    # shared checkpoint folder) instead of recomputing the input plan per pass.
-    vals = cut_lineage(df.select(*[columns[n].cast("double").alias(f"c{i}") for i, n in enumerate(names)]))
-    delta = 3.0 / accuracy
-    wanted = []
-    for p in probs:
-        wanted += [max(0.0, p - delta), min(1.0, p + delta)]
-    first = vals.agg(
-        *[F.count(f"c{i}").alias(f"n{i}") for i in range(len(names))],
-        *[
-            F.percentile_approx(f"c{i}", wanted, accuracy).alias(f"b{i}")
-            for i in range(len(names))
-        ],
-    ).first()
-
-    brackets: dict[tuple[int, int], tuple[float, float]] = {}
-    for i in range(len(names)):
-        n = first[f"n{i}"]
-        if not n:
-            continue
-        b = first[f"b{i}"]
-        for j in range(len(probs)):
-            brackets[(i, j)] = (b[2 * j], b[2 * j + 1])
-
-    # Pass 2: verify each bracket holds its ranks; widen the ones that do not.
-    checks = []
-    for (i, j), (lo, hi) in brackets.items():
-        c = F.col(f"c{i}")
-        checks += [
-            F.count_if(c < F.lit(lo)).alias(f"below_{i}_{j}"),
-            F.count_if(c <= F.lit(hi)).alias(f"upto_{i}_{j}"),
-        ]
-    counted = vals.agg(*checks).first() if checks else None
-    below: dict[tuple[int, int], int] = {}
-    for (i, j), (lo, hi) in list(brackets.items()):
-        n = first[f"n{i}"]
-        r_lo, r_hi, _ = _ranks(n, probs[j])
-        b, u = counted[f"below_{i}_{j}"], counted[f"upto_{i}_{j}"]
-        if b <= r_lo and u >= r_hi + 1:
-            below[(i, j)] = b
-        else:
-            brackets[(i, j)] = (-math.inf, math.inf)
-            below[(i, j)] = 0
-
-    # Pass 3: the values at which running counts inside the brackets reach the ranks.
-    parts = []
-    for (i, j), (lo, hi) in brackets.items():
-        c = F.col(f"c{i}")
-        inside = c.isNotNull() & (c >= F.lit(lo)) & (c <= F.lit(hi))
-        r_lo, r_hi, _ = _ranks(first[f"n{i}"], probs[j])
-        at = [F.lit(rank - below[(i, j)]).cast("long").alias(name) for rank, name in ((r_lo, "lo"), (r_hi, "hi"))]
-        parts.append(F.when(inside, F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), c.alias("v"), *at)))
-    result: dict[str, list[float | None]] = {n: [None] * len(probs) for n in names}
-    if not parts:
-        return result
-    counts = (
-        vals.select(F.explode(F.array_compact(F.array(*parts))).alias("k"))
-        .groupBy("k.i", "k.j", "k.lo", "k.hi", "k.v")
-        .agg(F.count(F.lit(1)).alias("m"))
-    )
-    upto = F.sum("m").over(Window.partitionBy("i", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    reached = counts.withColumn("upto", upto).groupBy("i", "j").agg(
-        *[F.min(F.when(F.col("upto") > F.col(rank), F.col("v"))).alias(f"v_{rank}") for rank in ("lo", "hi")]
-    )
-    for r in reached.collect():
-        _, _, frac = _ranks(first[f"n{r['i']}"], probs[r["j"]])
-        result[names[r["i"]]][r["j"]] = r["v_lo"] + frac * (r["v_hi"] - r["v_lo"]) if frac else r["v_lo"]
+    values = _columns(df, columns)
+    counts = values.agg(*[F.count(f"c{i}") for i in range(len(names))]).first()
+    spots = {i: [(n - 1) * p for p in probs] for i, n in enumerate(counts) if n}
+    got = _select(values, {i: [f(at) + 1 for at in own for f in (math.floor, math.ceil)] for i, own in spots.items()})
+    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in names}
+    for i, own in spots.items():
+        for j, at in enumerate(own):
+            low, high = got[i, math.floor(at) + 1], got[i, math.ceil(at) + 1]
+            result[names[i]][j] = low + (at - math.floor(at)) * (high - low) if high != low else low
     return result
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wagerwise.functions.constants import AS_OF
 from wagerwise.operators.aggregates import customer_features
@@ -93,12 +94,15 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_profiles(read_table(spark, data_dir, "bettors"))
 
 
-def features(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """The customer feature table of a data folder (not written)."""
+def features(
+    spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF, extra: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The customer feature table of a data folder (not written), with ``extra`` ledger aggregates."""
     return customer_features(
         profiles(spark, data_dir),
         ledger(spark, data_dir, MEASURE_COLUMNS),
         read_table(spark, data_dir, "bettor_attributes"),
         read_table(spark, data_dir, "churn_labels"),
         as_of,
+        extra,
     )
