@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerwise.llm import neighbours, ngram_join, packing, shards, tokenization
+from wagerwise.llm.alignment import align_tokenizers
+from wagerwise.llm.exact_dedup import exact_duplicates
 from wagerwise.llm.near_vectors import link_vectors
 from wagerwise.llm.storage import fresh_path
 from wagerwise.llm.substring_dedup import dedup_substrings
@@ -125,3 +127,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.when(~full, page("refers_to")).alias("refers_to"),
     )
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents with equal texts, white space aside, and mark the one of each group that stays."""
+    return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the tokens of the 50k byte-level vocabulary match those of the 32k piece model, per document."""
+    paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return align_tokenizers(_table(spark, data_dir, "documents"), *paths)
