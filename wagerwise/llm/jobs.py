@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wagerwise.llm import neighbours, ngram_join, packing, shards, tokenization
 from wagerwise.llm.alignment import align_tokenizers
+from wagerwise.llm.collocations import collocations
 from wagerwise.llm.exact_dedup import exact_duplicates
 from wagerwise.llm.near_vectors import link_vectors
 from wagerwise.llm.storage import fresh_path
@@ -138,3 +139,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the tokens of the 50k byte-level vocabulary match those of the 32k piece model, per document."""
     paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
     return align_tokenizers(_table(spark, data_dir, "documents"), *paths)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words per language whose words belong together most."""
+    return collocations(_table(spark, data_dir, "documents"))
