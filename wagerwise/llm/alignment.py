@@ -13,14 +13,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerwise.llm.chunks import block_count
 from wagerwise.llm.groups import join_groups
 from wagerwise.llm.storage import stored
 
 #: Text bytes that are aligned together; their distinct pairs of ids are counted before they travel.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 
 #: Text bytes that a tokenizer gets in one call.
-CALL_BYTES = 1 << 20
+CALL_BYTES = 1 << 18
 
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
@@ -189,6 +190,8 @@ def align_tokenizers(docs: DataFrame, first: str, second: str) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     texts = docs.groupBy("text").agg(F.count(F.lit(1)).alias("n")).select(digest, "n", "text")
+    # Many small partitions would give many small blocks, each with its own list of pairs.
+    texts = texts.coalesce(block_count(docs))
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pair = loaded(first, second)

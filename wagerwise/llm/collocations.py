@@ -6,18 +6,24 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerwise.llm.groups import join_groups
 from wagerwise.llm.storage import stored
+from wagerwise.llm.words import joined, mix, word_hashes
 
 #: One word in so many starts a new chunk.
 CHUNK_WORDS = 16
 
 #: Distinct chunks that a task counts before it passes them on.
-HELD_CHUNKS = 300_000
+HELD_CHUNKS = 50_000
+
+#: Characters of distinct chunks whose phrases are counted together before they travel.
+BLOCK_CHARACTERS = 6 << 20
 
 #: Phrases never reach across these.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -50,24 +56,56 @@ def chunks(text: str, longest: int, starts: dict[str, bool]) -> Iterator[str]:
             yield " ".join(words[a:b]) + "\t" + " ".join(words[b : b + longest - 1])
 
 
-def phrases(chunk: str, longest: int) -> list[str]:
-    """All phrases that begin in a chunk, and an empty one for each of its words."""
-    own, after = chunk.split("\t")
-    words = own.split(" ")
-    n = len(words)
-    words += after.split(" ") if after else []
-    found = [""] * n + words[:n]
-    for size in range(2, longest + 1):
-        found += map(" ".join, zip(words[:n], *[words[i:] for i in range(1, size)]))
-    return found
+class Phrases:
+    """All phrases of up to ``longest`` words that begin in the chunks of some rows (lang, chunk, n).
 
+    ``keys`` holds a hash of each phrase's language and words, ``starts`` and
+    ``sizes`` where it is among the ``words``, ``rows`` which row it belongs to.
+    """
 
-def phrase_counts(docs: DataFrame, longest: int) -> DataFrame:
+    def __init__(self, rows: pd.DataFrame, longest: int):
+        plain = [c.replace("\t", " ").rstrip(" ") for c in rows["chunk"]]
+        own = np.array([c.partition("\t")[0].count(" ") + 1 for c in rows["chunk"]], np.int64)
+        self.words = " ".join(plain).split(" ")
+        lengths = np.array([p.count(" ") + 1 for p in plain], np.int64)
+        row = np.repeat(np.arange(len(rows)), lengths)
+        end = np.cumsum(lengths)[row]
+        place = np.arange(len(row))
+        mine = place < end - lengths[row] + own[row]
+        hashes, lang = word_hashes(self.words), word_hashes(rows["lang"].tolist())
+        keys, starts, sizes = [], [], []
+        for size in range(1, longest + 1):
+            whole = np.flatnonzero((mine & (place + size <= end))[: max(0, len(row) - size + 1)])
+            keys.append(mix(joined(hashes, tuple(range(size)))[whole] ^ lang[row[whole]]).view(np.int64))
+            starts.append(whole)
+            sizes.append(np.full(len(whole), size))
+        self.keys, self.starts, self.sizes = map(np.concatenate, (keys, starts, sizes))
+        self.rows = row[self.starts]
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join successive batches of one block."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        for block, rows in batch.groupby("block", sort=False):
+            if held and held[0]["block"].iloc[0] != block:
+                yield pd.concat(held)
+                held = []
+            held.append(rows)
+    if held:
+        yield pd.concat(held)
+
+
+def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """How often each phrase of up to ``longest`` words occurs per language: (lang, phrase, f).
 
-    The empty phrase counts all words.  Texts are parsed into chunks that begin at
-    certain words, so copied passages give the same chunks wherever they stand; the
-    phrases of each distinct chunk are listed once and weighted by its frequency.
+    Only phrases that occur ``least`` times are returned; the empty phrase counts all words.
+
+    Texts are parsed into chunks that begin at certain words, so copied passages
+    give the same chunks wherever they stand; the phrases of each distinct chunk are
+    listed once and weighted by its frequency.  Most phrases are rare, so hashes are
+    counted first, and only phrases whose hash is frequent are spelt out and counted
+    by their words.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,17 +123,47 @@ def phrase_counts(docs: DataFrame, longest: int) -> DataFrame:
                     yield release()
         yield release()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            found = [phrases(chunk, longest) for chunk in batch["chunk"]]
-            sizes = [len(own) for own in found]
-            rows = batch[["lang", "n"]].loc[batch.index.repeat(sizes)]
-            yield rows.assign(phrase=[phrase for own in found for phrase in own])
+            sizes = size + batch["chunk"].str.len().cumsum()
+            yield batch.assign(block=block + sizes // BLOCK_CHARACTERS)
+            size = int(sizes.iloc[-1]) if len(sizes) else size
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _blocks(batches):
+            found = Phrases(rows, longest)
+            keys, where = np.unique(found.keys, return_inverse=True)
+            sums = np.bincount(where, rows["n"].to_numpy()[found.rows], len(keys)).astype(np.int64)
+            yield pd.DataFrame({"block": rows["block"].iloc[0], "key": keys, "n": sums})
+
+    def spell(rows: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
+        found = Phrases(rows, longest)
+        chosen = np.flatnonzero(np.isin(found.keys, frequent["key"].to_numpy()))
+        _, first, where = np.unique(found.keys[chosen], return_index=True, return_inverse=True)
+        langs, weights = rows["lang"].to_numpy(), rows["n"].to_numpy()
+        sums = np.bincount(where, weights[found.rows[chosen]], len(first)).astype(np.int64)
+        first = chosen[first]
+        ends = found.starts[first] + found.sizes[first]
+        spelt = [" ".join(found.words[a:b]) for a, b in zip(found.starts[first].tolist(), ends.tolist())]
+        single = found.sizes == 1
+        totals = pd.Series(weights[found.rows[single]]).groupby(langs[found.rows[single]]).sum()
+        return pd.DataFrame(
+            {
+                "lang": [*langs[found.rows[first]], *totals.index],
+                "phrase": [*spelt, *[""] * len(totals)],
+                "f": np.concatenate([sums, totals.to_numpy()]),
+            }
+        )
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     dictionary = texts.mapInPandas(parse, "lang string, chunk string, n long").groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
-    listed = dictionary.mapInPandas(count, "lang string, n long, phrase string")
-    return listed.groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+    placed = stored(dictionary.mapInPandas(place, "block long, lang string, chunk string, n long"), "chunks")
+    keys = placed.mapInPandas(count, "block long, key long, n long")
+    frequent = stored(keys.groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least).select("key"), "frequent")
+    held = keys.select(F.col("block").alias("of"), "key").join(frequent, "key")
+    spelt = placed.groupBy("block").cogroup(held.groupBy("of")).applyInPandas(spell, "lang string, phrase string, f long")
+    return spelt.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
 def _look_up(rows: DataFrame, counts: DataFrame, part: str, name: str) -> DataFrame:
@@ -119,7 +187,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: fl
     ties ranked by a and then by the bytes of the phrase.  Null texts are empty, a
     null lang is ``und``, repeated rows count each time, other columns are ignored.
     """
-    counts = stored(phrase_counts(docs, longest).where(F.col("f") >= least), "phrases")
+    counts = stored(phrase_counts(docs, longest, least), "phrases")
     words = F.split("phrase", " ")
     candidates = counts.where("phrase != ''").withColumn("words", words).where(F.size("words") > 1)
 
