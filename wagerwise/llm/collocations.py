@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerwise.llm.chunks import pack_ints, unpack_ints
 from wagerwise.llm.groups import join_groups
 from wagerwise.llm.storage import stored
 from wagerwise.llm.words import joined, mix, word_hashes
@@ -25,6 +26,12 @@ HELD_CHUNKS = 50_000
 #: Characters of distinct chunks whose phrases are counted together before they travel.
 BLOCK_CHARACTERS = 6 << 20
 
+#: Blocks whose phrases one task can compare at a time.
+BLOCKS_PER_BUCKET = 3
+
+#: Bits of a phrase's hash.  Phrases that share one are only spelt out in vain.
+KEY_BITS = 48
+
 #: Phrases never reach across these.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 
@@ -76,7 +83,8 @@ class Phrases:
         keys, starts, sizes = [], [], []
         for size in range(1, longest + 1):
             whole = np.flatnonzero((mine & (place + size <= end))[: max(0, len(row) - size + 1)])
-            keys.append(mix(joined(hashes, tuple(range(size)))[whole] ^ lang[row[whole]]).view(np.int64))
+            key = mix(joined(hashes, tuple(range(size)))[whole] ^ lang[row[whole]])
+            keys.append((key >> np.uint64(64 - KEY_BITS)).astype(np.int64))
             starts.append(whole)
             sizes.append(np.full(len(whole), size))
         self.keys, self.starts, self.sizes = map(np.concatenate, (keys, starts, sizes))
@@ -105,7 +113,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     give the same chunks wherever they stand; the phrases of each distinct chunk are
     listed once and weighted by its frequency.  Most phrases are rare, so hashes are
     counted first, and only phrases whose hash is frequent are spelt out and counted
-    by their words.
+    by their words, which leaves out any that merely share a hash.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,12 +142,29 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
         for rows in _blocks(batches):
             found = Phrases(rows, longest)
             keys, where = np.unique(found.keys, return_inverse=True)
-            sums = np.bincount(where, rows["n"].to_numpy()[found.rows], len(keys)).astype(np.int64)
-            yield pd.DataFrame({"block": rows["block"].iloc[0], "key": keys, "n": sums})
+            sums = np.minimum(np.bincount(where, rows["n"].to_numpy()[found.rows], len(keys)), least)
+            # Sorted keys travel as differences, in as many ranges as there are buckets.
+            cuts = np.searchsorted(keys, [(i << KEY_BITS) // buckets for i in range(1, buckets)])
+            yield pd.DataFrame(
+                {
+                    "block": rows["block"].iloc[0],
+                    "bucket": range(buckets),
+                    "keys": [pack_ints(np.diff(part, prepend=0), np.int64) for part in np.split(keys, cuts)],
+                    "sums": [pack_ints(part) for part in np.split(sums, cuts)],
+                }
+            )
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        lists = [np.cumsum(unpack_ints(k, np.int64)) for k in rows["keys"]]
+        _, where = np.unique(np.concatenate(lists), return_inverse=True)
+        often = np.bincount(where, np.concatenate([unpack_ints(s) for s in rows["sums"]])) >= least
+        kept = np.split(often[where], np.cumsum([len(own) for own in lists])[:-1])
+        return pd.DataFrame({"of": rows["block"], "keys": [pack_ints(own[k], np.int64) for own, k in zip(lists, kept)]})
 
     def spell(rows: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
         found = Phrases(rows, longest)
-        chosen = np.flatnonzero(np.isin(found.keys, frequent["key"].to_numpy()))
+        wanted = np.concatenate([unpack_ints(k, np.int64) for k in frequent["keys"]])
+        chosen = np.flatnonzero(np.isin(found.keys, wanted))
         _, first, where = np.unique(found.keys[chosen], return_index=True, return_inverse=True)
         langs, weights = rows["lang"].to_numpy(), rows["n"].to_numpy()
         sums = np.bincount(where, weights[found.rows[chosen]], len(first)).astype(np.int64)
@@ -159,10 +184,11 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     dictionary = texts.mapInPandas(parse, "lang string, chunk string, n long").groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
     placed = stored(dictionary.mapInPandas(place, "block long, lang string, chunk string, n long"), "chunks")
-    keys = placed.mapInPandas(count, "block long, key long, n long")
-    frequent = stored(keys.groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least).select("key"), "frequent")
-    held = keys.select(F.col("block").alias("of"), "key").join(frequent, "key")
-    spelt = placed.groupBy("block").cogroup(held.groupBy("of")).applyInPandas(spell, "lang string, phrase string, f long")
+    # Each bucket merges the lists of all blocks for its range of hashes.
+    buckets = max(1, placed.select("block").distinct().count() // BLOCKS_PER_BUCKET)
+    lists = placed.mapInPandas(count, "block long, bucket int, keys binary, sums binary")
+    frequent = lists.groupBy("bucket").applyInPandas(choose, "of long, keys binary")
+    spelt = placed.groupBy("block").cogroup(frequent.groupBy("of")).applyInPandas(spell, "lang string, phrase string, f long")
     return spelt.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
