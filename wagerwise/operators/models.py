@@ -10,10 +10,10 @@ literals and never refits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -28,9 +28,6 @@ from wagerwise.functions.columns import risk_tier
 from wagerwise.functions.constants import CATEGORICAL_FEATURES, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, SEED
 from wagerwise.operators import prepare as P
 
-MODEL_ORDER = ("logistic_regression", "random_forest", "gradient_boosting")
-
-
 def logistic_regression(n_rows: int, max_iter: int = 1000) -> LogisticRegression:
     """L2 logistic regression minimising 0.5|w|^2 + sum of log losses (C = 1).
 
@@ -75,6 +72,16 @@ def gradient_boosting(
     )
 
 
+#: Makes the estimator of each model, given the number of training rows.
+ESTIMATORS: dict[str, Callable[[int], Estimator]] = {
+    "logistic_regression": logistic_regression,
+    "random_forest": lambda n_rows: random_forest(),
+    "gradient_boosting": lambda n_rows: gradient_boosting(),
+}
+
+MODEL_ORDER = tuple(ESTIMATORS)
+
+
 def _with_label(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerwise.functions.constants import (
@@ -155,44 +156,58 @@ def lsh_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataclass
-class Trained:
-    metrics: DataFrame
+class TrainingData:
+    inputs: int
+    prepared: Prepared
     balanced: DataFrame
+    rows: int
     test: DataFrame
-    predictions: dict
-    models: dict
+
+
+@dataclass
+class Trained:
+    metrics: DataFrame
     artifacts: M.Artifacts
     artifacts_path: str
     best: str
-    inputs: int
 
 
+# What each application has made of a folder's current input files.
+_DATA: dict[tuple[str, str], TrainingData] = {}
+_MODELS: dict[tuple[str, str], dict[str, tuple[PipelineModel, DataFrame]]] = {}
 _TRAINED: dict[tuple[str, str], Trained] = {}
 
 
-def _train(spark: SparkSession, data_dir: str) -> Trained:
-    """Models of the folder's current input files, trained once per application."""
+def _training_data(spark: SparkSession, data_dir: str) -> TrainingData:
+    """The prepared, split and balanced customers of the folder's current input files."""
     key, inputs = (spark.sparkContext.applicationId, data_dir), input_state(spark, data_dir)
-    if key in _TRAINED and _TRAINED[key].inputs == inputs:
+    if key not in _DATA or _DATA[key].inputs != inputs:
+        for outdated in (_MODELS, _TRAINED):
+            outdated.pop(key, None)
+        prep = _prepared(spark, data_dir)
+        balanced = cut_lineage(oversample(prep.scaled.where(F.col("split") == "train"), k=5, exact=True))
+        _DATA[key] = TrainingData(inputs, prep, balanced, balanced.count(), prep.scaled.where(F.col("split") == "test"))
+    return _DATA[key]
+
+
+def _model(spark: SparkSession, data_dir: str, name: str) -> tuple[PipelineModel, DataFrame]:
+    """One model and its predictions for the test rows, fitted when first asked for."""
+    data = _training_data(spark, data_dir)
+    models = _MODELS.setdefault((spark.sparkContext.applicationId, data_dir), {})
+    if name not in models:
+        model = M.fit(M.ESTIMATORS[name](data.rows), data.balanced)
+        models[name] = (model, cut_lineage(M.predict(model, data.test)))
+    return models[name]
+
+
+def _train(spark: SparkSession, data_dir: str) -> Trained:
+    """All models compared on the test rows, and the best one saved."""
+    key, prep = (spark.sparkContext.applicationId, data_dir), _training_data(spark, data_dir).prepared
+    if key in _TRAINED:
         return _TRAINED[key]
-    prep = _prepared(spark, data_dir)
-    train = prep.scaled.where(F.col("split") == "train")
-    test = prep.scaled.where(F.col("split") == "test")
-    balanced = cut_lineage(oversample(train, k=5, exact=True))
-    n = balanced.count()
-    estimators = {
-        "logistic_regression": M.logistic_regression(n),
-        "random_forest": M.random_forest(),
-        "gradient_boosting": M.gradient_boosting(),
-    }
-    models, preds = {}, {}
     long = None
     for order, name in enumerate(M.MODEL_ORDER, start=1):
-        model = M.fit(estimators[name], balanced)
-        models[name] = model
-        p = cut_lineage(M.predict(model, test))
-        preds[name] = p
-        part = p.select(
+        part = _model(spark, data_dir, name)[1].select(
             F.lit(name).alias("model"), F.lit(order).alias("model_order"), "customer_id", LABEL,
             F.col("churn_probability").alias("score"),
         )
@@ -202,38 +217,38 @@ def _train(spark: SparkSession, data_dir: str) -> Trained:
     metrics = comparison.withColumn("is_best", F.col("model") == F.lit(best)).orderBy("model_order")
     root = _root(spark, data_dir)
     metrics = write_table(metrics, f"{root}/model_metrics")
-    art = M.Artifacts(models[best], prep.medians, prep.categories, prep.repair_medians, prep.scaler)
+    art = M.Artifacts(
+        _model(spark, data_dir, best)[0], prep.medians, prep.categories, prep.repair_medians, prep.scaler
+    )
     art.save(f"{root}/best_model")
-    result = Trained(metrics, balanced, test, preds, models, art, f"{root}/best_model", best, inputs)
-    _TRAINED[key] = result
-    return result
+    _TRAINED[key] = Trained(metrics, art, f"{root}/best_model", best)
+    return _TRAINED[key]
 
 
 def forget(spark: SparkSession, data_dir: str) -> None:
     """Have the next job write the feature table and train the models of a folder again."""
-    for known in (_WRITTEN, _TRAINED):
+    for known in (_WRITTEN, _DATA, _MODELS, _TRAINED):
         known.pop((spark.sparkContext.applicationId, data_dir), None)
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic regression on the balanced training set."""
-    t = _train(spark, data_dir)
-    rows = M.coefficients(t.models["logistic_regression"])
+    rows = M.coefficients(_model(spark, data_dir, "logistic_regression")[0])
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def _test_predictions(t: Trained, name: str) -> DataFrame:
-    return t.predictions[name].select("customer_id", LABEL, "churn_probability", "churn_predicted")
+def _test_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _model(spark, data_dir, name)[1].select("customer_id", LABEL, "churn_probability", "churn_predicted")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest churn probability and class for each held-out customer."""
-    return _test_predictions(_train(spark, data_dir), "random_forest")
+    return _test_predictions(spark, data_dir, "random_forest")
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted-trees churn probability and class for each held-out customer."""
-    return _test_predictions(_train(spark, data_dir), "gradient_boosting")
+    return _test_predictions(spark, data_dir, "gradient_boosting")
 
 
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +262,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """The ``top`` most important features of the selected model."""
     t = _train(spark, data_dir)
-    imp = M.importances(t.models[t.best])
+    imp = M.importances(t.artifacts.model)
     ranked = sorted(enumerate(imp), key=lambda x: (-x[1][1], x[0]))[:top]
     rows = [(r + 1, name, float(v)) for r, (_, (name, v)) in enumerate(ranked)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
@@ -256,9 +271,7 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected model's class, probability and tier per test customer (CSV written)."""
     t = _train(spark, data_dir)
-    best = t.predictions[t.best].select(
-        "customer_id", LABEL, "churn_probability", "churn_predicted",
-    ).withColumn("risk_segment", M.risk_tier("churn_probability"))
+    best = _test_predictions(spark, data_dir, t.best).withColumn("risk_segment", M.risk_tier("churn_probability"))
     out = M.export_view(best)
     feats = written_features(spark, data_dir)
     write_csv(feats.join(out.drop(LABEL), "customer_id"), _root(spark, data_dir, "holdout_predictions_csv"))
@@ -278,29 +291,35 @@ def full_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities before saving and after reloading the selected model."""
-    t = _train(spark, data_dir)
+    """Probabilities before saving, and after a new session has loaded the saved model.
+
+    The new session knows nothing but the folders of the model and of the feature
+    table; its scores come back as a table too.
+    """
+    t, path = _train(spark, data_dir), _root(spark, data_dir, "reloaded_scores")
     feats = written_features(spark, data_dir)
     before = M.score(feats, t.artifacts).select("customer_id", F.col("churn_probability").alias("probability_before"))
-    after = M.score(feats, M.Artifacts.load(spark, t.artifacts_path)).select(
-        "customer_id", F.col("churn_probability").alias("probability_after")
-    )
+    score_saved(spark.newSession(), t.artifacts_path, _root(spark, data_dir, "customer_features"), path)
+    after = spark.read.parquet(path).select("customer_id", F.col("churn_probability").alias("probability_after"))
     return before.join(after, "customer_id")
 
 
+def score_saved(spark: SparkSession, model: str, feature_table: str, path: str) -> None:
+    """Score a written feature table with a saved model, and write the result."""
+    write_table(M.score(spark.read.parquet(feature_table), M.Artifacts.load(spark, model)), path)
+
+
 def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts and shares overall, per split and after balancing."""
-    feats = written_features(spark, data_dir)
-    prep = _prepared(spark, data_dir)
-    balanced = oversample(prep.scaled.where(F.col("split") == "train"), k=5, exact=True)
-    stages = (
-        feats.where(F.col(LABEL).isNotNull()).select(F.lit("all").alias("stage"), LABEL)
-        .unionByName(prep.split.select(F.col("split").alias("stage"), LABEL))
-        .unionByName(balanced.select(F.lit("balanced").alias("stage"), LABEL))
+    split = cut_lineage(P.stratified_split(written_features(spark, data_dir).select("customer_id", LABEL)))
+    counts = split.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("customers"))
+    every = split.groupBy(F.lit("all").alias("stage"), LABEL).agg(F.count(F.lit(1)).alias("customers"))
+    # Balancing adds rows to the smaller class of the training rows until both are equal.
+    train = counts.where(F.col("split") == "train")
+    balanced = train.select(
+        F.lit("balanced").alias("stage"), LABEL, F.max("customers").over(Window.partitionBy("split")).alias("customers")
     )
-    counts = stages.groupBy("stage", LABEL).agg(F.count(F.lit(1)).alias("customers"))
-    from pyspark.sql import Window
-
+    counts = every.unionByName(counts.withColumnRenamed("split", "stage")).unionByName(balanced)
     total = F.sum("customers").over(Window.partitionBy("stage"))
     return counts.select("stage", LABEL, "customers", (F.col("customers") / total).alias("share"))
 

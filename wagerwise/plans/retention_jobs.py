@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wagerwise.functions.columns import month_label
 from wagerwise.functions.constants import SCORE_WEIGHTS
 from wagerwise.operators import retention as R
 from wagerwise.operators import snapshots as S
+from wagerwise.operators.backtest import MODEL_TITLES, backtest
 from wagerwise.operators.market import quoted_bets
 from wagerwise.plans.common import AS_OF_SQL, LEDGER_CTE, PROFILES_CTE, days_sql, features, ledger, profiles
 from wagerwise.plans.ledger_jobs import BET_SETTLEMENT_SQL, CASH_TOTALS_SQL, RUNNING_BALANCE_SQL
@@ -16,7 +19,7 @@ from wagerwise.plans.odds_jobs import FLAT_ODDS_CTE
 from wagerwise.plans.report_jobs import SCORED_CTE
 from wagerwise.sources import odds as O
 from wagerwise.sources.tables import read_table
-from wagerwise.workspace import cut_lineage
+from wagerwise.workspace import cut_lineage, job_path, write_table
 
 
 def bet_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +117,11 @@ FROM shares q JOIN shares p USING (feature, bin), first WHERE p.cutoff = c AND q
 FEATURE_DRIFT_SQL = _drift_sql()
 
 
+def churn_backtest(spark: SparkSession, data_dir: str, models: Sequence[str] = MODEL_TITLES) -> DataFrame:
+    """Train the named models as of past dates and test them on what customers did next; writes the metrics."""
+    return write_table(backtest(churn_outcome_snapshots(spark, data_dir), models), job_path(spark, data_dir, "churn_backtest"))
+
+
 def return_after_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often customers came back after each length of inactivity."""
     bets = ledger(spark, data_dir, ("transaction_id", "customer_id", "bet_date"))
