@@ -4,9 +4,9 @@ New minority rows are ``x + g (y - x)`` for a minority row ``x``, one of its
 nearest minority neighbours ``y`` and a gap ``g`` in [0, 1).  All choices are
 seeded hashes, so the result does not depend on partitioning.
 
-Neighbours are searched cell by cell.  A bounded set of pivot rows (minority
-rows themselves) splits the minority class into cells, each row belonging to
-the cell of its nearest pivot:
+Neighbours are searched cell by cell.  One pivot row for every ``BLOCK`` minority
+rows splits the minority class into cells, each row belonging to the cell of its
+nearest pivot, so cells keep their size as the class grows:
 
 * approximate search (``lsh_oversample``) compares a row only with the rows of
   its ``n_probe`` nearest cells, like an inverted-file index;
@@ -16,13 +16,18 @@ the cell of its nearest pivot:
   The true neighbours all lie in those cells, so the result is exact.  With
   many features the bound excludes few cells, and the work approaches a
   comparison of all pairs; use the approximate search for large classes.
+
+Distances are computed by NumPy for bounded blocks of rows, and each block passes
+on no more than the ``k`` nearest rows of every row that asks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +35,7 @@ from wagerwise.functions.constants import LABEL, MODEL_FEATURES, SEED
 from wagerwise.operators.ranking import hash_bucket, running_sums
 from wagerwise.workspace import cut_lineage
 
-MAX_PIVOTS = 256
+#: Rows that a block holds on average, and that one task compares with another such block.
 BLOCK = 4096
 
 
@@ -38,89 +43,122 @@ def _vector(cols: Sequence[str]) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
-def _distance(a: Column, b: Column) -> Column:
-    sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
-
-
-def _pick_pivots(points: DataFrame, n: int, seed: int) -> list[tuple[int, list[float]]]:
-    """Deterministic pivot rows: the ones with the smallest seeded hashes."""
-    p = max(1, min(MAX_PIVOTS, int(math.sqrt(n)) + 1, n))
+def _pivots(points: DataFrame, n: int, seed: int) -> np.ndarray:
+    """Deterministic pivot rows: the ones with the smallest seeded hashes, one for every ``BLOCK`` rows."""
     h = F.xxhash64(F.col("id"), F.lit(seed), F.lit("pivot"))
-    rows = points.select("id", "v", h.alias("_h")).orderBy("_h", "id").limit(p).collect()
-    return [(r["id"], list(r["v"])) for r in rows]
+    rows = points.select("v", h.alias("_h"), "id").orderBy("_h", "id").limit(math.ceil(n / BLOCK)).collect()
+    return np.array([r["v"] for r in rows])
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, exact: bool = True, n_probe: int = 6, seed: int = SEED
+    points: DataFrame,
+    k: int,
+    exact: bool = True,
+    n_probe: int = 6,
+    seed: int = SEED,
+    queries: DataFrame | None = None,
 ) -> DataFrame:
     """``k`` nearest other rows of every row: ``id``, ``nbrs`` array of (d, nid), nearest first.
 
-    ``points`` has ``id`` (unique) and ``v`` (array<double>).
+    ``points`` has ``id`` (unique) and ``v`` (array<double>); ``queries`` are those of
+    its rows that need neighbours, by default all.
     """
-    spark = points.sparkSession
     n = points.count()
-    pivots = _pick_pivots(points, n, seed)
-    piv = F.array(*[F.array(*[F.lit(float(x)) for x in vec]) for _, vec in pivots])
-    dists = F.transform(piv, lambda p: _distance(F.col("v"), p))
-    cells = points.select("id", "v", dists.alias("pd")).select(
-        "id",
-        "v",
-        "pd",
-        (F.array_position(F.col("pd"), F.array_min("pd")) - 1).cast("int").alias("cell"),
-        F.array_min("pd").alias("dc"),
-    )
-    # Reused by both search passes: materialise once in the shared folder.
-    cells = cut_lineage(cells)
-    stats = cells.groupBy("cell").agg(F.max("dc").alias("r"), F.count(F.lit(1)).alias("n")).collect()
-    radius = {r["cell"]: r["r"] for r in stats}
-    rad = F.array(*[F.lit(float(radius.get(i, -math.inf))) for i in range(len(pivots))])
-    # A cell's rows are split into sub-blocks of at most BLOCK rows, and a query
-    # visits every sub-block of a probed cell: no join key buffers a whole cell.
-    blocks = {r["cell"]: max(1, math.ceil(r["n"] / BLOCK)) for r in stats}
-    nblocks = F.array(*[F.lit(blocks.get(i, 1)) for i in range(len(pivots))])
-
-    def search(queries: DataFrame) -> DataFrame:
-        """Top-k among the rows of each query's ``probe`` cells."""
-        q = queries.select(F.col("id").alias("qid"), F.col("v").alias("qv"), F.explode("probe").alias("cell"))
-        q = q.select(
-            "*", F.explode(F.sequence(F.lit(0), F.element_at(nblocks, F.col("cell") + 1) - 1)).alias("block")
-        )
-        block = F.pmod(F.xxhash64("id", F.lit(seed)), F.element_at(nblocks, F.col("cell") + 1))
-        data = cells.select(F.col("id").alias("nid"), F.col("v").alias("nv"), "cell", block.alias("block"))
-        pairs = q.join(data, ["cell", "block"]).where(F.col("qid") != F.col("nid")).select(
-            "qid", "nid", _distance(F.col("qv"), F.col("nv")).alias("d")
+    queries = points if queries is None else queries
+    kind = points.schema["id"].dataType.simpleString()
+    if n < 2:
+        return queries.select("id", F.lit(None).cast(f"array<struct<d:double,nid:{kind}>>").alias("nbrs")).limit(0)
+    pivots = _pivots(points, n, seed)
+
+    # Functions that run in tasks stand here, so that they travel without this module.
+    def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                away = squares(np.stack(batch["v"]), pivots)
+                yield batch.assign(cell=away.argmin(1), away=np.sqrt(away.min(1)))
+
+    cells = cut_lineage(points.select("id", "v").mapInPandas(assign, f"id {kind}, v array<double>, cell int, away double"))
+    facts = cells.groupBy("cell").agg(F.max("away").alias("radius"), F.count(F.lit(1)).alias("n")).collect()
+    radius, blocks = np.full(len(pivots), -np.inf), np.ones(len(pivots), np.int64)
+    for r in facts:
+        radius[r["cell"]], blocks[r["cell"]] = r["radius"], math.ceil(r["n"] / BLOCK)
+
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The cells that each row asks: the nearest, or without those all within its reach ``r``."""
+        for batch in batches:
+            if not len(batch):
+                continue
+            x = np.stack(batch["v"])
+            away = np.sqrt(squares(x, pivots))
+            asked = np.zeros(away.shape, bool)
+            near = np.argsort(away, axis=1, kind="stable")[:, :n_probe]
+            np.put_along_axis(asked, near, True, axis=1)
+            if "r" in batch:
+                # Rounding may make distances differ slightly; a wider reach costs nothing but time.
+                reach = batch["r"].fillna(np.inf).to_numpy() + 1e-6 * (1 + np.abs(x).max())
+                asked = ~asked & (away - radius <= reach[:, None])
+            row, cell = np.nonzero(asked)
+            times = blocks[cell]
+            row, block = np.repeat(row, times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            yield pd.DataFrame(
+                {"id": batch["id"].to_numpy()[row], "v": [x[i] for i in row], "cell": np.repeat(cell, times), "block": block}
+            )
+
+    def compare(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asking) and len(rows):
+            y, names = np.stack(rows["v"]), rows["nid"].to_numpy()
+            for at in range(0, len(asking), 256):
+                x, own = np.stack(asking["v"].iloc[at : at + 256]), asking["id"].to_numpy()[at : at + 256]
+                rough = squares(x, y)
+                rough[own[:, None] == names] = np.inf
+                last = np.partition(rough, min(k, len(y)) - 1, axis=1)[:, min(k, len(y)) - 1]
+                # All that rounding may have put behind the k-th are measured again, exactly.
+                slack = 1e-12 * ((x * x).sum(1).max() + (y * y).sum(1).max())
+                i, j = np.nonzero((rough <= last[:, None] + slack) & np.isfinite(rough))
+                d = np.sqrt(((x[i] - y[j]) ** 2).sum(1))
+                part = pd.DataFrame({"id": own[i], "d": d, "nid": names[j]}).sort_values(["id", "d", "nid"])
+                found.append(part.groupby("id").head(k))
+        return pd.concat(found) if found else pd.DataFrame({"id": [], "d": [], "nid": []})
+
+    def search(asked: DataFrame) -> DataFrame:
+        """The ``k`` nearest in every block that a row asks."""
+        asked = cut_lineage(asked.mapInPandas(probe, f"id {kind}, v array<double>, cell int, block int"))
+        # Popular blocks are copied, so that no task gets more than a few blocks of asking rows.
+        crowds = asked.groupBy("cell", "block").agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("parts"))
+        split = lambda c: F.pmod(F.xxhash64(c, F.lit(seed)), F.col("parts")).cast("int")
+        sizes = F.lit(blocks)
+        block = F.pmod(F.xxhash64("id", F.lit(seed)), F.element_at(sizes, F.col("cell") + 1)).cast("int")
+        rows = cells.select(F.col("id").alias("nid"), "v", "cell", block.alias("block")).join(crowds, ["cell", "block"])
+        rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        asking = asked.join(crowds, ["cell", "block"]).withColumn("part", split("id"))
+        keys = ["cell", "block", "part"]
+        return (
+            asking.select("id", "v", *keys)
+            .groupBy(*keys)
+            .cogroup(rows.select("nid", "v", *[F.col(c).alias(f"of_{c}") for c in keys]).groupBy(*[f"of_{c}" for c in keys]))
+            .applyInPandas(compare, f"id {kind}, d double, nid {kind}")
         )
-        w = Window.partitionBy("qid").orderBy("d", "nid")
-        top = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-        return top.groupBy("qid").agg(
-            F.array_sort(F.collect_list(F.struct("d", "nid"))).alias("nbrs")
-        ).withColumnRenamed("qid", "id")
-
-    order = F.transform(
-        F.array_sort(F.arrays_zip(F.col("pd").alias("d"), F.sequence(F.lit(0), F.size("pd") - 1).alias("c"))),
-        lambda s: s["c"],
-    )
-    first = search(cells.select("id", "v", F.slice(order, 1, n_probe).alias("probe")))
-    all_cells = F.sequence(F.lit(0), F.lit(len(pivots) - 1))
+
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("id").orderBy("d", "nid"))
+        top = found.withColumn("_r", rank).where(F.col("_r") <= k)
+        return top.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("d", "nid"))).alias("nbrs"))
+
+    found = search(queries.select("id", "v"))
+    if len(pivots) <= n_probe:
+        return best(found)
+    found = cut_lineage(found)
+    full = F.size("nbrs") >= min(k, n - 1)
+    reach = best(found).select("id", full.alias("full"), F.when(full, F.element_at("nbrs", -1)["d"]).alias("r"))
+    again = queries.select("id", "v").join(reach, "id", "left")
     if not exact:
-        # Rows whose probed cells held fewer than k other rows search all cells.
-        wanted = min(k, n - 1)
-        full = cut_lineage(first.where(F.size("nbrs") >= wanted))
-        short = cells.join(full, "id", "left_anti")
-        if not short.take(1):
-            return full
-        return full.unionByName(search(short.select("id", "v", all_cells.alias("probe"))))
-    # Certify: the k-th distance found (or infinity with fewer than k) bounds
-    # the true k-th distance; probe every cell the bound cannot exclude.
-    bound = first.select("id", F.when(F.size("nbrs") >= k, F.element_at("nbrs", -1)["d"]).alias("r"))
-    probe_all = F.filter(
-        all_cells,
-        lambda c: F.col("r").isNull() | ((F.element_at(F.col("pd"), c + 1) - F.element_at(rad, c + 1)) <= F.col("r")),
-    )
-    queries = cells.join(bound, "id", "left").select("id", "v", probe_all.alias("probe"))
-    result = search(queries)
-    return result
+        # Rows whose cells held fewer than k others ask all cells.
+        again = again.where(~F.coalesce("full", F.lit(False)))
+    return best(found.unionByName(search(again.select("id", "v", "r"))))
 
 
 def _minority(train: DataFrame, label: str) -> tuple[int | None, int, int]:
@@ -170,7 +208,8 @@ def oversample(
     copies = (F.lit(per) + F.when(F.col("_rank_one") <= extra, 1).otherwise(0)).cast("int")
     bases = ranked.select("id", "v", copies.alias("_copies")).where(F.col("_copies") > 0)
     if pick > 0:
-        nbrs = nearest_neighbours(pts, k_eff, exact=exact, seed=seed)
+        bases = cut_lineage(bases)
+        nbrs = nearest_neighbours(pts, k_eff, exact=exact, seed=seed, queries=bases)
         bases = bases.join(nbrs, "id")
     syn = bases.select("id", "v", *(["nbrs"] if pick > 0 else []), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_j"))
     gap = (
