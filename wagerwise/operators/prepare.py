@@ -24,10 +24,13 @@ from wagerwise.functions.constants import (
     SEED,
 )
 from wagerwise.operators.quantiles import approx_quantiles, exact_quantiles
-from wagerwise.operators.ranking import hash_bucket, running_sums
+from wagerwise.operators.ranking import global_ranks, hash_bucket, running_sums
+from wagerwise.workspace import cut_lineage
 
 MISSING_CATEGORY = "nan"
-MAX_CATEGORIES = 100_000
+
+#: Category values that are applied as part of an expression instead of a join.
+LISTED_CATEGORIES = 5_000
 
 
 def feature_columns(features: DataFrame) -> DataFrame:
@@ -96,37 +99,37 @@ def apply_medians(df: DataFrame, medians: DataFrame, cols: Sequence[str] = NUMER
 
 
 def fit_categories(df: DataFrame, cols: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """Sorted distinct values of each categorical column (null as 'nan').
+    """Sorted distinct values of each categorical column (null as 'nan') with their codes from 0.
 
-    Value lists are small by nature; their size is checked before collecting.
+    Spark numbers the values, so a column may have any number of them.
     """
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(MISSING_CATEGORY)).alias("value"))
-                    for c in cols
-                ]
-            )
-        ).alias("x")
-    ).select("x.*").distinct()
-    n = long.count()
-    if n > MAX_CATEGORIES:
-        raise ValueError(f"{n} category values exceed {MAX_CATEGORIES}")
-    values: dict[str, list[str]] = {c: [] for c in cols}
-    for r in long.collect():
-        values[r["column_name"]].append(r["value"])
-    rows = []
-    for c in cols:
-        for code, v in enumerate(sorted(values[c])):
-            rows.append((c, v, code))
-    return df.sparkSession.createDataFrame(rows, "column_name string, value string, code int")
+    values = [
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(MISSING_CATEGORY)).alias("value")) for c in cols
+    ]
+    distinct = df.select(F.explode(F.array(*values)).alias("x")).select("x.*").distinct()
+    ranked = global_ranks(distinct, [F.col("column_name"), F.col("value")], "n")
+    # One row per column.
+    first = ranked.groupBy("column_name").agg(F.min("n").alias("first"))
+    coded = ranked.join(F.broadcast(first), "column_name")
+    return cut_lineage(coded.select("column_name", "value", (F.col("n") - F.col("first")).cast("int").alias("code")))
 
 
 def apply_categories(
     df: DataFrame, categories: DataFrame, cols: Sequence[str] = CATEGORICAL_FEATURES
 ) -> DataFrame:
-    """Code each categorical column 0..k-1; an unseen value gets code k."""
+    """Code each categorical column 0..k-1; an unseen value gets code k.
+
+    Up to ``LISTED_CATEGORIES`` values become part of the expressions; more are joined.
+    """
+    sizes = {r["column_name"]: r["count"] for r in categories.groupBy("column_name").count().collect()}
+    key = lambda c: F.coalesce(F.col(c), F.lit(MISSING_CATEGORY))
+    if sum(sizes.values()) > LISTED_CATEGORIES:
+        columns, coded = df.columns, {}
+        for i, c in enumerate(cols):
+            own = categories.where(F.col("column_name") == c).select(F.col("value").alias(f"_v{i}"), F.col("code").alias(f"_c{i}"))
+            df = df.join(own, key(c) == F.col(f"_v{i}"), "left")
+            coded[c] = F.coalesce(f"_c{i}", F.lit(sizes.get(c, 0))).cast("int").alias(c)
+        return df.select(*[coded.get(c, F.col(c)) for c in columns])
     fitted: dict[str, dict[str, int]] = {c: {} for c in cols}
     for r in categories.collect():
         fitted.setdefault(r["column_name"], {})[r["value"]] = r["code"]
@@ -134,8 +137,7 @@ def apply_categories(
     for c in cols:
         pairs = fitted[c]
         lookup = F.create_map(*[x for v, k in sorted(pairs.items()) for x in (F.lit(v), F.lit(k))]) if pairs else None
-        key = F.coalesce(F.col(c), F.lit(MISSING_CATEGORY))
-        code = F.coalesce(lookup[key], F.lit(len(pairs))) if lookup is not None else F.lit(0)
+        code = F.coalesce(lookup[key(c)], F.lit(len(pairs))) if lookup is not None else F.lit(0)
         coded[c] = code.cast("int").alias(c)
     return df.select(*[coded.get(c, F.col(c)) for c in df.columns])
 
