@@ -41,7 +41,7 @@ def test_no_document_is_toxic_without_usable_labels(spark, tmp_path):
         docs.write.parquet(f"{folder}/documents.parquet")
         spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
         assert drop_toxic(spark, docs, str(folder)).count() == 3
-        assert {r["predicted"] for r in toxicity_scores(spark, str(folder)).collect()} == {0}
+        assert {(r["score"], r["predicted"]) for r in toxicity_scores(spark, str(folder)).collect()} == {(0.0, 0)}
 
 
 def test_archives_give_back_every_page(spark):
@@ -67,6 +67,14 @@ def test_archives_give_back_every_page(spark):
             assert (row["record_type"], row["refers_to"], bytes(row["payload"])) == ("response", None, body)
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    pages = [(1, None, "a" * 2000), (1, None, "b" * 2000), (2, None, "a" * 2000)]
+    path = fresh_path(spark, "test-archives")
+    write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = sorted((r["record_id"], r["record_type"], bytes(r["payload"])[:1]) for r in read_warc(spark, path, payload=lambda p: p).collect())
+    assert found == [("<urn:page:1>", "response", b"b"), ("<urn:page:1>", "revisit", b""), ("<urn:page:2>", "response", b"a")]
+
+
 def test_archives_of_no_pages(spark):
     path = fresh_path(spark, "test-archives")
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), path)

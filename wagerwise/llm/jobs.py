@@ -94,12 +94,14 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity with a model that has not seen the held-out quarter.
 
-    No document is predicted to be toxic if there was nothing to learn from.
+    All scores are 0 if there was nothing to learn from.
     """
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = fit_toxicity(docs, labels.where(~_held_out()))
     scored = score_toxicity(docs.select("doc_id", "text"), model)
-    toxic = (F.col("score") >= TOXIC_SCORE) & F.lit(learned(model))
+    if not learned(model):
+        scored = scored.withColumn("score", F.lit(0.0))
+    toxic = F.col("score") >= TOXIC_SCORE
     return scored.select("doc_id", _held_out().alias("held_out"), "score", toxic.cast("int").alias("predicted"))
 
 

@@ -28,7 +28,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 1000) -> No
     A response record holds the page in UTF-8, a null one as an empty payload.  Of
     pages with equal payloads of at least ``min_revisit_bytes``, the one with the
     largest ``page_id`` is the response and the others are revisit records that
-    name it and hold no payload.  Line breaks in a URL are dropped.  Other columns
+    name it and hold no payload.  Rows with one ``page_id`` and different payloads are
+    records of their own.  Line breaks in a URL are dropped.  Other columns
     are ignored; an empty table gives no records.
     """
     html = F.coalesce("html", F.lit(""))
@@ -36,8 +37,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 1000) -> No
     pages = pages.withColumn("size", F.octet_length("html"))
     payloads = pages.where(F.col("size") >= min_revisit_bytes).select("digest", (-F.col("page_id")).alias("newest"))
     revisits = with_least(payloads, ["digest"], "newest").where("newest != least")
-    revisits = revisits.select((-F.col("newest")).alias("page_id"), (-F.col("least")).alias("refers_to")).distinct()
-    pages = pages.join(stored(revisits, "revisits"), "page_id", "left")
+    revisits = revisits.select("digest", (-F.col("newest")).alias("page_id"), (-F.col("least")).alias("refers_to")).distinct()
+    pages = pages.join(stored(revisits, "revisits"), ["page_id", "digest"], "left")
 
     again = F.col("refers_to").isNotNull()
     http = F.concat(
