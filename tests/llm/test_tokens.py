@@ -9,6 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from wagerwise.llm import packing, shards, tokenization
+from wagerwise.llm.byte_pairs import text_encoder
 from wagerwise.llm.storage import fresh_path
 from wagerwise.llm.wavelet import WaveletMatrix
 
@@ -88,6 +89,33 @@ def test_shards_give_back_every_document_in_order(spark, docs, empty):
     assert shards.read_shards(spark, nothing).count() == 0
 
 
+def test_small_shards_keep_the_order_and_find_tokens(spark, docs):
+    folder = fresh_path(spark, "test-shards")
+    shards.write_shards(docs, path("byte_bpe_50k.json"), 0, folder, shard_ids=50)
+    flat = [i for _, ids in sorted(encoded("byte_bpe_50k.json").items()) for i in [*ids, 0]]
+    rows = shards.read_shards(spark, folder).orderBy("start").collect()
+    assert [i for r in rows for i in np.frombuffer(r["ids"], "<u4").tolist()] == flat
+    found = {r["shard"]: r for r in shards.find_token(spark, folder, 0).collect()}
+    assert len(found) > 3
+    assert sum(r["n"] for r in found.values()) == flat.count(0)
+    lengths = {r["shard"]: r["n_tokens"] for r in spark.read.parquet(folder).collect()}
+    assert all(r["last"] == lengths[s] - 1 for s, r in found.items())
+
+
+# Letters, marks, spaces and contractions that normalisation and word rules treat differently; made up for the test.
+ODD = [*"aAbß ΣσςİIıſKÅﬁ'’sS\n\t\r\x0b\x1c\x1f\x85\xa0\xad²½٣漢한🏇🏽\x00_-.,!é\u0301\u200d\u3000", "'s", "'re", "'LL", "  ", "<|endoftext|>"]
+LATIN = [*"aAbBéÉŸſßŒ'sSdDlL  ..,!?12²½_-\n\t µªº×÷", "'s", "'re", "'LL", "'ve"]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_random_texts_equal_the_library(name):
+    rng, model, encoder = np.random.default_rng(3), Tokenizer.from_file(path(name)), text_encoder(path(name))
+    assert encoder.fast is not None
+    texts = ["".join(rng.choice(signs, rng.integers(0, 40))) for signs in (ODD, LATIN) for _ in range(4000)]
+    for text in [*texts, "x" * 3000, " " * 3000, "x" * 499 + " \n" * 240]:
+        assert encoder.encode(text).tolist() == model.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("length, symbols", [(0, 1), (1, 1), (700, 1), (3000, 5), (5000, 60000)])
 def test_wavelet_matrix_answers_like_the_plain_sequence(length, symbols):
     ids = np.random.default_rng(length).integers(0, symbols, length).astype(np.uint32)

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerwise.llm.byte_pairs import WORDS, byte_alphabet
 from wagerwise.llm.chunks import block_count
 from wagerwise.llm.groups import join_groups
 from wagerwise.llm.storage import stored
@@ -27,20 +28,6 @@ CALL_BYTES = 1 << 18
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Printable bytes stand for themselves, the others follow from U+0100 on.
-    """
-    plain = [b for b in range(256) if chr(b).isprintable() and b != ord(" ")]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
-#: How byte-level vocabularies cut text into words before they merge bytes.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 class ByteLevelTokens:
     """A byte-level ``tokenizers`` file; the text gets a space in front.
 

@@ -3,7 +3,7 @@
 Subword pieces never cross the white space that separates words, so a text is a
 sequence of independent chunks, and most chunks repeat all over a corpus.  The
 texts are dealt into blocks; each block lists its distinct chunks, equal chunks
-of all blocks meet in a hash bucket where the tokenizer sees them once, and the
+of a region of blocks meet in a hash bucket where the tokenizer sees them once, and the
 coded chunks return to the blocks that asked for them, where documents are put
 together by position.  Only chunk lists and codes travel, never token positions.
 """
@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagerwise.llm.byte_pairs import text_encoder
+
 #: Text bytes that one block gathers on average.
 BLOCK_BYTES = 16 << 20
 
-#: Words that a tokenizer gets in one call where it keeps them apart.
-RUN = 64
+#: Blocks that share their lists of chunks. A block's chunks go to at most as many buckets.
+REGION = 256
 
 #: First character of a chunk that stands for a whole text.
 WHOLE = "\0"
@@ -67,19 +69,13 @@ class TokenizerChunks:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(path)
-        self.spaced = bool(self.model.encode(" ", add_special_tokens=False).ids)
-        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        vocabulary = self.model.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
+        self.encoder = text_encoder(path)
+        self.spaced = len(self.encoder.encode(" ")) > 0
 
     def split(self, text: str) -> list[str]:
         if not text:
             return []
-        if WHOLE in text or any(s in text for s in self.special):
+        if WHOLE in text or any(s in text for s in self.encoder.special):
             return [WHOLE + text]
         if not self.spaced:
             return text.replace("\n", " ").split(" ")
@@ -89,24 +85,9 @@ class TokenizerChunks:
         chunks[0] = WHOLE + chunks[0]
         return chunks
 
-    def encode(self, chunks: list[str]) -> list[list[int]]:
-        if not self.spaced:
-            return self._encode([c[1:] if c[:1] == WHOLE else c for c in chunks])
-        # Words that follow a space are encoded side by side: only the first piece of each holds a space.
-        found = dict.fromkeys(chunks)
-        whole = [c for c in found if c[:1] == WHOLE]
-        found.update(zip(whole, self._encode([c[1:] for c in whole])))
-        rest = [c for c in found if c[:1] != WHOLE]
-        runs = [rest[at : at + RUN] for at in range(0, len(rest), RUN)]
-        for run, ids in zip(runs, self._encode([" " + " ".join(run) for run in runs])):
-            starts = np.flatnonzero(self.opens[ids]).tolist()
-            if len(starts) != len(run):
-                raise ValueError("pieces of this tokenizer cross the spaces between words")
-            found.update((c, ids[a:b]) for c, a, b in zip(run, starts, [*starts[1:], len(ids)]))
-        return [found[c] for c in chunks]
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, chunks: list[str]) -> list[np.ndarray]:
+        space = " " if self.spaced else ""
+        return [self.encoder.encode(c[1:] if c[:1] == WHOLE else space + c) for c in chunks]
 
 
 @lru_cache(maxsize=4)
@@ -155,11 +136,6 @@ class CodedChunks:
         self.flat = np.concatenate([np.zeros(0, np.uint32), *map(unpack_ints, rows["ids"])])
         self.ends = np.cumsum(self.counts)
 
-    def by_word(self) -> dict[str, bytes]:
-        """The ids of each chunk as 32-bit integers."""
-        raw, ends = self.flat.tobytes(), (4 * self.ends).tolist()
-        return {word: raw[a:b] for word, a, b in zip(self.words, [0, *ends], ends)}
-
     def gather(self, slots: np.ndarray) -> np.ndarray:
         """The ids of the chunks in ``slots``, one after the other."""
         counts = self.counts[slots]
@@ -180,44 +156,39 @@ def assemble(
     build: Callable[[int, Iterator[tuple[int, str]], CodedChunks, object], pd.DataFrame],
     schema: str,
     ids: bool = True,
-    ranged: bool = False,
 ) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and build rows from each block of documents.
 
     ``build(block, documents, coded, chunker)`` gets a block's documents in
     ascending ``doc_id`` order and its coded chunks.  Blocks hold a bounded share
-    of the corpus: documents are dealt to them by the hash of ``doc_id`` or, if
-    ``ranged``, by ascending ranges of it.  A frequent chunk costs one entry per
-    block.  Without ``ids`` only the numbers of ids return to the blocks.
+    of the corpus: documents are dealt to them by the hash of ``doc_id``.  A
+    frequent chunk costs one entry per block, and is encoded once for every REGION
+    blocks.  Without ``ids`` only the numbers of ids return to the blocks.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = block_count(docs)
-    if ranged:
-        cuts = [i / blocks for i in range(1, blocks)]
-        cuts = docs.agg(F.percentile_approx("doc_id", cuts, max(10_000, 20 * blocks))).first()[0] if cuts else []
-        bounds = np.array(cuts or [], np.int64)
-    else:
-        docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
 
     def squeeze(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Compressed once here, texts are written, sorted and sent at half the size.
         for batch in batches:
-            block = np.searchsorted(bounds, batch["doc_id"]) if ranged else batch["block"]
             bodies = [_squeeze(t.encode()) for t in batch["text"]]
-            yield pd.DataFrame({"block": block, "doc_id": batch["doc_id"], "body": bodies})
+            yield pd.DataFrame({"block": batch["block"], "doc_id": batch["doc_id"], "body": bodies})
 
     def distinct(rows: pd.DataFrame) -> pd.DataFrame:
         split, found = chunker(path).split, set()
         for body in rows["body"]:
             found.update(split(_expand(body).decode()))
         lists: dict[int, list[str]] = {}
+        block = int(rows["block"].iloc[0])
+        first, buckets = block // REGION * REGION, min(blocks, REGION)
         while found:
             word = found.pop()
-            lists.setdefault(zlib.crc32(word.encode()) % blocks, []).append(word)
+            lists.setdefault(first + zlib.crc32(word.encode()) % buckets, []).append(word)
         for words in lists.values():
             words.sort()
         return pd.DataFrame(
-            {"block": rows["block"].iloc[0], "bucket": list(lists), "words": [pack_strings(w) for w in lists.values()]}
+            {"block": block, "bucket": list(lists), "words": [pack_strings(w) for w in lists.values()]}
         )
 
     def encode(rows: pd.DataFrame) -> pd.DataFrame:

@@ -10,9 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerwise.llm.chunks import assemble
+from wagerwise.llm.byte_pairs import text_encoder
 from wagerwise.llm.storage import stored
-from wagerwise.llm.tokenization import token_ids
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -23,16 +22,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     columns are ignored; repeated rows give repeated pieces.
     """
 
-    def build(_, documents, coded, chunker):
-        out = []
-        for doc_id, ids in token_ids(documents, coded, chunker, end_id):
-            ids = ids.astype("<u4", copy=False)
-            for piece, start in enumerate(range(0, len(ids), capacity)):
-                part = ids[start : start + capacity]
-                out.append((doc_id, piece, start, len(part), part.tobytes()))
-        return pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
-    return assemble(docs, tokenizer, build, "doc_id long, piece int, start long, length long, ids binary")
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = text_encoder(tokenizer).encode
+        for batch in batches:
+            out = []
+            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+                ids = np.append(encode(text), np.uint32(end_id)).astype("<u4", copy=False)
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    part = ids[start : start + capacity]
+                    out.append((doc_id, piece, start, len(part), part.tobytes()))
+            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
+
+    return docs.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def plan(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -16,7 +15,7 @@ def encode_decode(docs: DataFrame, model: str) -> DataFrame:
 
     Returns (doc_id, ids, decoded): ``ids`` as decimal text joined by commas,
     exactly those of the library without begin or end ids.  Each distinct marked
-    word of the corpus is segmented and decoded once; documents join the results
+    word of a region of the corpus is segmented once; documents join the results
     by position.  A null text is empty; an empty text has no ids and decodes to
     an empty text.  Other columns of ``docs`` are ignored; repeated rows give
     repeated results.
@@ -61,10 +60,3 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_tokens"])
 
     return assemble(docs, tokenizer, build, "doc_id long, n_bytes long, n_tokens long", ids=False)
-
-
-def token_ids(documents, coded, chunker, end_id: int):
-    """(doc_id, ids) of a block's documents, from its coded chunks, with ``end_id`` after each."""
-    ids, end = coded.by_word(), np.uint32(end_id).tobytes()
-    for doc_id, text in documents:
-        yield doc_id, np.frombuffer(b"".join([*map(ids.__getitem__, chunker.split(text)), end]), np.uint32)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 
 #: Bits between two stored ranks of a plane.
@@ -18,17 +16,17 @@ class WaveletMatrix:
     that a stable partition by all higher bits leaves.
     """
 
-    def __init__(self, length: int, symbols: np.ndarray, planes: np.ndarray):
-        self.length, self.symbols, self.planes = length, symbols, planes
-        self.zeros = [length - int(np.bitwise_count(p).sum()) for p in planes]
+    def __init__(self, length: int, symbols: np.ndarray, planes: np.ndarray, ranks: np.ndarray):
+        self.length, self.symbols, self.planes, self.ranks = length, symbols, planes, ranks
+        self.zeros = (length - ranks[:, -1].astype(np.int64)).tolist()
 
-    @cached_property
-    def ranks(self) -> np.ndarray:
-        """Set bits of each plane before every STRIDE-th position."""
-        pad = -self.planes.shape[1] % (STRIDE // 8)
-        bits = np.pad(np.bitwise_count(self.planes), ((0, 0), (0, pad)))
-        sums = bits.reshape(len(bits), -1, STRIDE // 8).sum(axis=2, dtype=np.int64)
-        return np.concatenate([np.zeros((len(bits), 1), np.int64), np.cumsum(sums, axis=1)], axis=1)
+    @staticmethod
+    def _ranks(planes: np.ndarray) -> np.ndarray:
+        """Set bits of each plane before every STRIDE-th position, and in all."""
+        pad = -planes.shape[1] % (STRIDE // 8)
+        bits = np.pad(np.bitwise_count(planes), ((0, 0), (0, pad)))
+        sums = bits.reshape(len(bits), bits.shape[1] * 8 // STRIDE, STRIDE // 8).sum(axis=2, dtype=np.uint32)
+        return np.concatenate([np.zeros((len(bits), 1), np.uint32), np.cumsum(sums, axis=1, dtype=np.uint32)], axis=1)
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -41,17 +39,22 @@ class WaveletMatrix:
             bit = (left & codes.dtype.type(1 << level)) != 0
             planes.append(np.packbits(bit))
             left = np.concatenate([np.compress(~bit, left), np.compress(bit, left)])
-        return cls(len(ids), symbols, np.array(planes, np.uint8).reshape(len(planes), -(-len(ids) // 8)))
+        planes = np.array(planes, np.uint8).reshape(len(planes), -(-len(ids) // 8))
+        return cls(len(ids), symbols, planes, cls._ranks(planes))
 
     def to_bytes(self) -> bytes:
         head = np.array([self.length, len(self.symbols), len(self.planes)], "<u8")
-        return head.tobytes() + self.symbols.astype("<u4").tobytes() + self.planes.tobytes()
+        return b"".join(
+            [head.tobytes(), self.symbols.astype("<u4").tobytes(), self.ranks.astype("<u4").tobytes(), self.planes.tobytes()]
+        )
 
     @classmethod
     def from_bytes(cls, data: bytes) -> WaveletMatrix:
         length, symbols, planes = map(int, np.frombuffer(data, "<u8", 3))
-        bits = np.frombuffer(data, np.uint8, offset=24 + 4 * symbols).reshape(planes, -(-length // 8))
-        return cls(length, np.frombuffer(data, "<u4", symbols, 24), bits)
+        steps, start = -(-length // STRIDE) + 1, 24 + 4 * symbols
+        ranks = np.frombuffer(data, "<u4", planes * steps, start).reshape(planes, steps)
+        bits = np.frombuffer(data, np.uint8, offset=start + ranks.nbytes).reshape(planes, -(-length // 8))
+        return cls(length, np.frombuffer(data, "<u4", symbols, 24), bits, ranks)
 
     def ids(self) -> np.ndarray:
         """The whole sequence, rebuilt plane by plane."""
@@ -75,7 +78,8 @@ class WaveletMatrix:
 
     def _select(self, level: int, bit: int, nth: int) -> int:
         """Position of the ``nth`` (from 0) bit of this value in a plane."""
-        ranks = self.ranks[level] if bit else np.arange(self.ranks.shape[1]) * STRIDE - self.ranks[level]
+        ranks = self.ranks[level].astype(np.int64)
+        ranks = ranks if bit else np.arange(len(ranks)) * STRIDE - ranks
         at = int(np.searchsorted(ranks, nth, side="right")) - 1
         chunk = np.unpackbits(self.planes[level][at * STRIDE // 8 : (at + 1) * STRIDE // 8])
         return at * STRIDE + int(np.flatnonzero(chunk == bit)[nth - int(ranks[at])])
