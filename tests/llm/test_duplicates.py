@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_copies
 from wagerwise.llm import ngram_join as join
+from wagerwise.llm import vectors as v
 from wagerwise.llm.groups import components
 from wagerwise.llm.near_vectors import link_vectors
 from wagerwise.llm.neighbours import nearest_neighbours
@@ -188,3 +189,27 @@ def test_neighbours_equal_brute_force_when_all_lists_are_probed(vectors):
     few = table.where("vec_id < 3 or vec_id > 999")
     assert nearest_neighbours(few, F.lit(True)).count() == 6
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_come_from_the_lists_of_a_table_larger_than_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(v, "SAMPLE", 512)
+    points = np.random.default_rng(9).normal(size=(4000, 16))
+    table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 50 == 0, min_probes=8).collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    score = points[::50] @ points.T
+    score[np.arange(80), np.arange(0, 4000, 50)] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :20]
+    assert {len(f) for f in found.values()} == {20} and len(found) == 80
+    assert np.mean([len(set(found[50 * k]) & set(b.tolist())) / 20 for k, b in enumerate(best)]) >= 0.9
+
+
+def test_vectors_of_every_dimension_are_compared_with_their_like(spark):
+    rows = [(i, [1.0, 0.01 * i]) for i in range(4)] + [(10 + i, [1.0, 0.01 * i, 0.0]) for i in range(3)] + [(20, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in link_vectors(table).collect()}
+    assert links == {i: (3, 0) for i in range(4)} | {10 + i: (2, 10) for i in range(3)} | {20: (0, 20)}
+    near = [(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, F.lit(True)).collect()]
+    alike = [range(4), range(10, 13)]
+    assert sorted(near) == [(a, b) for ids in alike for a in ids for b in ids if a != b]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -61,8 +62,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, sigmas: float = 4.
 
     One row per row of ``vectors`` (vec_id, embedding): the number of others linked
     directly and the smallest ``vec_id`` reachable by links.  Vectors that are null,
-    zero or hold null or non-finite components, or whose dimension differs from that
-    of most, link with nothing.  Other columns are ignored.
+    zero or hold null or non-finite components link with nothing, and vectors of
+    different dimensions not with each other.  Other columns are ignored.
 
     Equal vectors are compared once.  Each vector probes the lists of all cells that
     linked vectors are likely in: a link is missed only if it shifts the choice of
@@ -72,19 +73,21 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, sigmas: float = 4.
     exact cosine decides on the rest.
     """
     found = v.usable(vectors)
-    sizes = found.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    dimension = sizes["d"] if sizes else 1
-    found = found.where(F.size("vector") == dimension)
     found = stored(found.withColumns({"h": F.xxhash64("vector"), "g": F.xxhash64(F.reverse("vector"), F.lit(1))}), "vectors")
+    alone = vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(found.select("vec_id"), "vec_id", "left_anti")
+    alone = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    sizes = [d for d, _ in v.dimensions(found)]
+    linked = [_link(found.where(F.size("vector") == d), d, threshold, sigmas) for d in sizes]
+    return reduce(DataFrame.unionByName, linked, alone)
+
+
+def _link(found: DataFrame, dimension: int, threshold: float, sigmas: float) -> DataFrame:
+    """``link_vectors`` for vectors of one dimension with their hashes ``h`` and ``g``."""
     classes = found.groupBy("h", "g").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("n"), F.min_by("vector", "vec_id").alias("vector")
     )
     classes = stored(classes, "vector-classes")
-    alone = vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(found.select("vec_id"), "vec_id", "left_anti")
-    alone = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     total = classes.count()
-    if not total:
-        return alone
 
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
     _, points = v.sample(classes.select(F.col("id").alias("vec_id"), "vector"))
@@ -146,4 +149,4 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, sigmas: float = 4.
         F.coalesce("component", "id").alias("component_id"),
     )
     linked = join_groups(found.select("vec_id", "h", "g"), stored(result, "vectors-linked"), ["h", "g"])
-    return linked.select("vec_id", "n_links", "component_id").unionByName(alone)
+    return linked.select("vec_id", "n_links", "component_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,11 @@ TILE = 2048
 #: Deviations that a partial distance may exceed the limit by.
 SLACK = 2.1
 
+#: One in so many vectors, at most, helps to find the limit of a query.
+LIMIT_SHARE = 8
+
+RESULT = "query_id long, rank int, vec_id long, score double"
+
 
 def nearest_neighbours(
     vectors: DataFrame, asked: Column, top: int = 20, probe_share: float = 0.6, min_probes: int = 64
@@ -29,26 +35,32 @@ def nearest_neighbours(
 
     Returns (query_id, rank, vec_id, score), nearest first and ties to the smaller
     ``vec_id``; a vector is never its own neighbour.  Vectors that are null, zero or
-    hold null or non-finite components, or whose dimension differs from that of
-    most, take no part.  Other columns of ``vectors`` are ignored.
+    hold null or non-finite components take no part, and vectors of different
+    dimensions are not compared.  Other columns of ``vectors`` are ignored.
 
     One more dimension makes all vectors equally long, which turns the largest inner
     product into the smallest distance, and a random rotation spreads distance evenly
     over the columns.  A query probes the closest ``probe_share`` of the lists, at
     least ``min_probes``.  In a list, distances grow by blocks of columns; a candidate
-    is abandoned once its partial distance is significantly beyond what ``top``
-    sampled vectors already reach.  Those sampled vectors are candidates themselves,
-    from whatever list, so every query gets ``top`` rows if there are as many other
-    vectors.  Embeddings without clusters need the default
-    share for a recall above 0.9; clustered ones do with less.
+    is abandoned once its partial distance is significantly beyond what the best
+    ``top`` of some sampled vectors in the probed lists reach.  Queries left with
+    fewer than ``top`` rows search all lists without giving up on any candidate.
+    Embeddings without clusters need the default share for a recall above 0.9;
+    clustered ones do with less.
     """
-    found = v.usable(vectors)
-    queries = v.usable(vectors.where(asked))
-    sizes = found.groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "d").first()
-    if not sizes:
-        return found.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dimension, total = sizes["d"], sizes["n"]
-    found, queries = (stored(t.where(F.size("vector") == dimension), "vectors") for t in (found, queries))
+    found = stored(v.usable(vectors), "vectors")
+    queries = stored(v.usable(vectors.where(asked)), "queries")
+    parts = []
+    for dimension, total in v.dimensions(found):
+        same = F.size("vector") == dimension
+        parts.append(_search(found.where(same), queries.where(same), dimension, total, top, probe_share, min_probes))
+    return reduce(DataFrame.unionByName, parts) if parts else found.sparkSession.createDataFrame([], RESULT)
+
+
+def _search(
+    found: DataFrame, queries: DataFrame, dimension: int, total: int, top: int, probe_share: float, min_probes: int
+) -> DataFrame:
+    """``nearest_neighbours`` of ``queries`` among ``total`` vectors of one dimension."""
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     longest = found.agg(F.max(square)).first()[0] * (1 + 1e-12)
     turn = np.linalg.qr(np.random.default_rng(1).normal(size=(dimension + 1, dimension + 1)))[0]
@@ -60,13 +72,16 @@ def nearest_neighbours(
     ids, points = v.sample(found)
     centres = v.cluster(rotated(points, False), v.cell_count(total))
     probes = min(len(centres), max(min_probes, int(np.ceil(probe_share * len(centres)))))
-    shared = found.sparkSession.sparkContext.broadcast((ids, points, centres))
+    some = min(len(ids), total // LIMIT_SHARE)
+    ids, points = ids[:some], points[:some]
+    sampled = ids, points, v.nearest(rotated(points, False), centres)
+    shared = found.sparkSession.sparkContext.broadcast((sampled, centres))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 whole = np.stack(batch["vector"])
-                cell = v.nearest(rotated(whole, False), shared.value[2])
+                cell = v.nearest(rotated(whole, False), shared.value[1])
                 yield pd.DataFrame({"vec_id": batch["vec_id"], "cell": cell, "body": [v.to_bytes(x) for x in whole]})
 
     def best(query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> np.ndarray:
@@ -76,40 +91,26 @@ def nearest_neighbours(
         return order[np.arange(len(query)) - np.searchsorted(query, query) < top]
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, points, centres = shared.value
+        (ids, points, home), centres = shared.value
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
                 whole = np.stack(part["vector"])
-                # The query itself may be among the sampled vectors.
-                score = np.where(part["vec_id"].to_numpy()[:, None] == ids, -np.inf, whole @ points.T)
-                reached = np.full(len(part), -np.inf)
-                if len(points) > top:
-                    reached = np.partition(score, -top, axis=1)[:, -top]
-                q, x = np.nonzero((score >= reached[:, None]) & (score > -np.inf))
-                kept = best(q, ids[x], score[q, x])
-                q, x = q[kept], x[kept]
-                ends = np.searchsorted(q, np.arange(1, len(part)))
-                exact = np.einsum("ij,ij->i", whole[q], points[x])
                 far = (centres**2).sum(axis=1) / 2 - rotated(whole, True) @ centres.T
+                cells = np.argpartition(far, probes - 1, axis=1)[:, :probes]
+                reached = np.full(len(part), -np.inf)
+                if len(points) >= top:
+                    probed = np.zeros(far.shape, bool)
+                    np.put_along_axis(probed, cells, True, axis=1)
+                    counts = probed[:, home] & (part["vec_id"].to_numpy()[:, None] != ids)
+                    reached = np.partition(np.where(counts, whole @ points.T, -np.inf), -top, axis=1)[:, -top]
+                body = [v.to_bytes(x) for x in whole]
                 yield pd.DataFrame(
-                    {
-                        "vec_id": part["vec_id"].to_numpy(),
-                        "cells": list(np.argpartition(far, probes - 1, axis=1)[:, :probes]),
-                        "reached": reached,
-                        "body": [v.to_bytes(x) for x in whole],
-                        "near": np.split(ids[x], ends),
-                        "scores": np.split(exact, ends),
-                    }
+                    {"vec_id": part["vec_id"].to_numpy(), "cells": list(cells), "reached": reached, "body": body}
                 )
 
     lists = stored(found.mapInPandas(place, "vec_id long, cell int, body binary"), "lists")
-    columns = "vec_id long, cells array<int>, reached double, body binary, near array<long>, scores array<double>"
-    asks = stored(queries.mapInPandas(probe, columns), "probes")
-    sampled = asks.select(F.col("vec_id").alias("query_id"), F.explode(F.arrays_zip("near", "scores")).alias("s"))
-    sampled = sampled.select("query_id", F.col("s.near").alias("vec_id"), F.col("s.scores").alias("score"))
-    asks = asks.select("vec_id", F.explode("cells").alias("cell"), "reached", "body")
-    lists, asks = v.tiled(lists, asks, "vec_id", TILE)
+    asks = stored(queries.mapInPandas(probe, "vec_id long, cells array<int>, reached double, body binary"), "probes")
 
     def scan(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -138,11 +139,24 @@ def nearest_neighbours(
                 out.append(pd.DataFrame({"query_id": own[q[kept]], "vec_id": ids[x[kept]], "score": score[kept]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    key = ["cell", "i", "j"]
-    hits = lists.groupBy(*key).cogroup(asks.groupBy(*key)).applyInPandas(scan, "query_id long, vec_id long, score double")
-    # Sampled vectors of probed lists are found twice.
-    hits = hits.unionByName(sampled).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    def nearest(asks: DataFrame) -> DataFrame:
+        """The ``top`` nearest in the lists that each query names."""
+        rows, asked = v.tiled(lists, asks.withColumn("cell", F.explode("cells")).drop("cells"), "vec_id", TILE)
+        key = ["cell", "i", "j"]
+        hits = rows.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(scan, "query_id long, vec_id long, score double")
+        # Rows may be repeated.
+        hits = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        hits = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+        return stored(hits.select("query_id", "rank", "vec_id", "score"), "neighbours")
+
+    first = nearest(asks)
+    if probes == len(centres) and some < top:
+        return first
+    full = first.where(F.col("rank") == min(top, total - 1)).select("query_id")
+    short = stored(asks.join(full, asks["vec_id"] == full["query_id"], "left_anti"), "short-queries")
+    if short.isEmpty():
+        return first
+    everywhere = F.sequence(F.lit(0), F.lit(len(centres) - 1))
+    again = nearest(short.withColumns({"cells": everywhere, "reached": F.lit(float("-inf"))}))
+    return first.join(full, "query_id", "left_semi").unionByName(again)

@@ -19,6 +19,11 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def dimensions(vectors: DataFrame) -> list[tuple[int, int]]:
+    """The dimensions that occur among usable vectors, each with its number of rows."""
+    return [tuple(r) for r in vectors.groupBy(F.size("vector").alias("d")).count().orderBy("d").collect()]
+
+
 def sample(vectors: DataFrame, size: int = SAMPLE) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of up to ``size`` rows, chosen by the hash of their id."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).select("vec_id", "vector").toPandas()
