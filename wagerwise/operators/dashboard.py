@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerwise.functions.columns import month_label, risk_tier
-from wagerwise.functions.constants import CATEGORICAL_FEATURES
+from wagerwise.functions.constants import CATEGORICAL_FEATURES, SCORE_WEIGHTS
 from wagerwise.operators.reports import round_ratio
+from wagerwise.operators.scoring import zscore
 
 TENURE_EDGES = (90, 365, 730)
 ACTIVITY_EDGES = (1, 20, 100)
@@ -178,11 +179,24 @@ def churn_by_driver_band(
     )
 
 
-def key_factors(weights: Sequence[tuple[str, float]] | None = None, top: int = 15, spark=None) -> DataFrame:
-    """The score's drivers ranked by absolute weight on standardised features."""
-    from wagerwise.functions.constants import SCORE_WEIGHTS
-
-    weights = list(weights or SCORE_WEIGHTS)
-    order = sorted(enumerate(weights), key=lambda x: (-abs(x[1][1]), x[0]))[:top]
-    rows = [(r + 1, name, abs(float(w)), "raises risk" if w > 0 else "lowers risk") for r, (_, (name, w)) in enumerate(order)]
-    return spark.createDataFrame(rows, "rank int, feature string, importance double, direction string")
+def key_factors(scored: DataFrame, stats: DataFrame, weights: Sequence[tuple[str, float]] = SCORE_WEIGHTS) -> DataFrame:
+    """What sets High Risk customers apart: score features by how far they move the score of those customers.
+
+    ``importance`` is the mean part of a feature in the score (before the logistic
+    function) of High Risk customers, without its sign; an average customer has 0.
+    """
+    fitted = stats.first().asDict()
+    parts = [F.coalesce(F.avg(F.lit(float(w)) * zscore(name, fitted)), F.lit(0.0)) for name, w in weights]
+    high = scored.where(risk_tier("churn_score") == "High Risk").agg(*[p.alias(name) for p, (name, _) in zip(parts, weights)])
+    factors = F.array(
+        *[
+            F.struct((-F.abs(name)).alias("less"), F.lit(i).alias("i"), F.lit(name).alias("feature"), F.col(name).alias("part"))
+            for i, (name, _) in enumerate(weights)
+        ]
+    )
+    return high.select(F.posexplode(F.array_sort(factors)).alias("at", "f")).select(
+        (F.col("at") + 1).alias("rank"),
+        "f.feature",
+        F.abs("f.part").alias("importance"),
+        F.when(F.col("f.part") >= 0, "raises risk").otherwise("lowers risk").alias("direction"),
+    )

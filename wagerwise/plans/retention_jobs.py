@@ -11,6 +11,7 @@ from wagerwise.functions.columns import month_label
 from wagerwise.functions.constants import SCORE_WEIGHTS
 from wagerwise.operators import retention as R
 from wagerwise.operators import snapshots as S
+from wagerwise.operators import stakes
 from wagerwise.operators.backtest import MODEL_TITLES, backtest
 from wagerwise.operators.market import quoted_bets
 from wagerwise.plans.common import AS_OF_SQL, LEDGER_CTE, PROFILES_CTE, days_sql, features, ledger, profiles
@@ -222,3 +223,45 @@ SELECT customer_id, CAST(coalesce(recorded_pnl, 0) AS DECIMAL(20,2)), CAST(coale
   coalesce(wrong_bets, 0), coalesce(unchecked_bets, 0),
   CAST(coalesce(total_deposits, 0) - coalesce(total_withdrawals, 0) + coalesce(pnl, 0) AS DECIMAL(20,2)), lowest_balance
 FROM bets FULL JOIN cash USING (customer_id) LEFT JOIN low USING (customer_id)"""
+
+
+def monthly_stake_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed each month's total stake: new, returning, growing, shrinking and lost customers."""
+    return stakes.monthly_stake_bridge(ledger(spark, data_dir, ("transaction_id", "customer_id", "bet_date", "stake")))
+
+
+MONTHLY_STAKE_BRIDGE_SQL = f"""WITH {LEDGER_CTE}, s AS (
+  SELECT customer_id, date_trunc('month', bet_date) AS m, coalesce(sum(stake), 0) AS stake FROM ledger GROUP BY 1, 2
+), firsts AS (SELECT customer_id, min(m) AS first FROM s GROUP BY 1), c AS (
+  SELECT coalesce(a.customer_id, b.customer_id) AS customer_id, coalesce(a.m, b.m + INTERVAL 1 MONTH) AS m,
+    a.stake AS now, b.stake AS before
+  FROM s a FULL JOIN s b ON a.customer_id = b.customer_id AND a.m = b.m + INTERVAL 1 MONTH
+), d AS (
+  SELECT c.*, CASE WHEN now IS NULL THEN 'lost' WHEN m = first THEN 'new' WHEN before IS NULL THEN 'back' ELSE 'stays' END AS kind
+  FROM c JOIN firsts USING (customer_id)
+), months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM s), t AS (
+  SELECT months.m, count(now) AS active, count(*) FILTER (WHERE kind = 'new') AS new, count(*) FILTER (WHERE kind = 'back') AS back,
+    count(*) FILTER (WHERE kind = 'lost') AS lost, sum(before) AS s0, sum(now) FILTER (WHERE kind = 'new') AS s1,
+    sum(now) FILTER (WHERE kind = 'back') AS s2, sum(greatest(now - before, 0)) FILTER (WHERE kind = 'stays') AS s3,
+    sum(greatest(before - now, 0)) FILTER (WHERE kind = 'stays') AS s4, sum(before) FILTER (WHERE kind = 'lost') AS s5, sum(now) AS s6
+  FROM months LEFT JOIN d ON d.m = months.m GROUP BY months.m
+)
+SELECT strftime(m, '%Y-%m') AS month, active, new, back, lost,
+  {", ".join(f"CAST(coalesce(s{i}, 0) AS DECIMAL(20,2))" for i in range(7))}
+FROM t"""
+
+
+def stakes_after_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, stakes right after lost bets against those after won bets."""
+    return stakes.stakes_after_losses(ledger(spark, data_dir, ("transaction_id", "customer_id", "bet_date", "stake", "won")))
+
+
+STAKES_AFTER_LOSSES_SQL = f"""WITH {LEDGER_CTE}, b AS (
+  SELECT customer_id, stake, lag(won) OVER (PARTITION BY customer_id ORDER BY bet_date, transaction_id) AS before FROM ledger
+), t AS (
+  SELECT customer_id, count(stake) FILTER (WHERE before = 0) AS n0, count(stake) FILTER (WHERE before = 1) AS n1,
+    CAST(sum(stake) FILTER (WHERE before = 0) AS DOUBLE) / nullif(n0, 0) AS a0,
+    CAST(sum(stake) FILTER (WHERE before = 1) AS DOUBLE) / nullif(n1, 0) AS a1
+  FROM b GROUP BY customer_id
+)
+SELECT customer_id, n0, a0, n1, a1, a0 / nullif(a1, 0) AS chase_ratio FROM t"""

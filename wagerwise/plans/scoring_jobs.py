@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagerwise.operators import dashboard as D
 from wagerwise.operators import evaluation as E
+from wagerwise.operators.calibration import calibrate, fit_calibration
 from wagerwise.operators.scoring import fit_score_stats, heuristic_scores, risk_segments, with_score
 from wagerwise.plans.common import features
 from wagerwise.plans.report_jobs import SCORED_CTE, _score_sql
@@ -71,6 +72,15 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.best_model(E.model_comparison(_stand_in(spark, data_dir)))
 
 
+def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores as probabilities that match observed churn; the calibration is saved for later scoring."""
+    scored = cut_lineage(_scored(spark, data_dir).select("customer_id", "churn_score", "churned"))
+    model = fit_calibration(scored)
+    if model is not None:
+        model.write().overwrite().save(job_path(spark, data_dir, "score_calibration"))
+    return calibrate(scored.drop("churned"), model)
+
+
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, churn rate, High Risk customers and their lifetime stake."""
     return D.executive_summary(_scored(spark, data_dir))
@@ -127,7 +137,7 @@ def retention_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         "churn_by_driver_band": D.churn_by_driver_band(feats),
         "risk_tier_revenue_by_sport": D.risk_tier_revenue_by_sport(scored),
         "model_comparison": E.model_comparison(stand_in),
-        "key_factors": D.key_factors(spark=spark),
+        "key_factors": D.key_factors(scored, stats),
     }
     counts = []
     for name, df in tables.items():

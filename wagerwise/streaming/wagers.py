@@ -30,7 +30,8 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return current_rows(spark, ledger_path).select(*LEDGER_COLUMNS)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Hand each micro-batch to ``handler``, resuming from ``checkpoint`` after a stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -44,7 +45,7 @@ def start_ledger_ingest(
     def handle(batch: DataFrame, _epoch: int) -> None:
         merge_ledger_batch(spark, ledger_path, batch)
 
-    return _run(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
+    return run_batches(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
 
 
 def start_customer_aggregates(
@@ -67,7 +68,7 @@ def start_customer_aggregates(
             spark, ledger_path, f"{aggregates_path}/state", f"{aggregates_path}/sports", batch, epoch
         )
 
-    return _run(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
+    return run_batches(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
 
 
 def read_customer_aggregates(spark: SparkSession, aggregates_path: str) -> DataFrame:
@@ -91,7 +92,7 @@ def start_monthly_activity(
     def handle(batch: DataFrame, epoch: int) -> None:
         D.apply_month_batch(spark, ledger_path, f"{monthly_path}/state", f"{monthly_path}/members", batch, epoch)
 
-    return _run(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
+    return run_batches(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
 
 
 def read_monthly_activity(spark: SparkSession, monthly_path: str) -> DataFrame:
