@@ -33,7 +33,7 @@ class FtrlLogistic:
     exceeds it.
     """
 
-    def __init__(self, size: int, alpha: float = 3.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.0):
+    def __init__(self, size: int, alpha: float = 3.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros(size), np.zeros(size)
         self.bias_z, self.bias_n = 0.0, 0.0
