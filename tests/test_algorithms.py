@@ -1,10 +1,12 @@
 """Custom distributed algorithms against brute force on random data."""
 
+import math
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from wagerwise.operators import quantiles
 from wagerwise.operators.ledger import latest_version
 from wagerwise.operators.quantiles import exact_quantiles, select_ranks
 from wagerwise.operators.ranking import hash_bucket, running_sums
@@ -45,6 +47,13 @@ def test_values_at_ranks_over_the_whole_range_of_doubles(spark):
     assert select_ranks(df, {"x": F.col("x")}, {"x": ranks}) == {"x": values}
 
 
+@pytest.mark.parametrize("limits", [(2.0, 3.0), (90.0, math.nan), (-math.inf, 1.0)])
+def test_values_outside_the_sampled_limits_are_found(spark, monkeypatch, limits):
+    monkeypatch.setattr(quantiles, "_brackets", lambda values, ranks: {(i, r): limits for i, own in ranks.items() for r in own})
+    df = spark.range(101).select(F.when(F.col("id") < 100, F.col("id").cast("double")).otherwise(F.lit(math.nan)).alias("x"))
+    assert select_ranks(df, {"x": F.col("x")}, {"x": [1, 50, 100]}) == {"x": [0.0, 49.0, 99.0]}
+
+
 def test_exact_quantiles_of_an_empty_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert exact_quantiles(df, {"x": F.col("x")}, [0.5]) == {"x": [None]}
