@@ -276,3 +276,18 @@ def test_upsert_keeps_the_newest_version_and_is_idempotent(spark):
         upsert(spark, path, batch, "id", "at", buckets=4)
     rows = sorted((r["id"], r["v"]) for r in current_rows(spark, path).collect())
     assert rows == [(1, "a2"), (2, "b"), (3, "c")]
+
+
+def test_upsert_keeps_no_copy_of_landed_rows(spark, monkeypatch):
+    import uuid
+
+    from wagerwise.operators import upsert as U
+    from wagerwise.workspace import output_path
+
+    root = output_path(spark, "test-upsert", uuid.uuid4().hex[:8])
+    for name, rows in (("first", [(1, 1), (2, 5), (3, 1)]), ("second", [(1, 2), (2, 4), (4, 1), (4, 3)])):
+        spark.createDataFrame(rows, "id long, at int").write.parquet(f"{root}/{name}")
+    monkeypatch.delattr(U, "cut_lineage")
+    for name in ("first", "second", "second"):
+        U.upsert(spark, f"{root}/table", spark.read.parquet(f"{root}/{name}"), "id", "at", buckets=2, landed=True)
+    assert sorted(map(tuple, U.current_rows(spark, f"{root}/table").collect())) == [(1, 2), (2, 5), (3, 1), (4, 3)]

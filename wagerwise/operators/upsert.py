@@ -3,9 +3,9 @@
 A keyed table is stored partitioned by ``bucket = pmod(xxhash64(key), n)``.
 Merging a batch reads only the buckets whose keys occur in the batch
 (partition pruning), keeps the newest version per key, and replaces just
-those bucket folders (dynamic partition overwrite).  The merged rows are
-materialised in the shared checkpoint folder first, so a bucket is never
-overwritten while it is being read, and a lost executor never loses them.
+those bucket folders (dynamic partition overwrite).  Spark writes the merged
+rows beside the table and moves them in when all are there, so a bucket is never
+overwritten while it is being read.
 Reapplying a batch yields the same table, so retries are safe.
 
 The customer feature table instead uses *refresh partitions*: a refresh
@@ -16,10 +16,11 @@ rewritten; ``compact_refreshes`` folds the partitions back into one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerwise.operators.ledger import latest_version
@@ -32,9 +33,7 @@ def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def write_buckets(
-    df: DataFrame, path: str, key: str, sort_by: Sequence[str] = (), replace_touched_only: bool = False
-) -> None:
+def write_buckets(df: DataFrame, path: str, key: str, sort_by: Sequence[str] = ()) -> None:
     """Write rows with a ``bucket`` column as bucket folders.
 
     Rows are range-partitioned on (bucket, key), so a large bucket is written
@@ -43,10 +42,7 @@ def write_buckets(
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = df.repartitionByRange(parts, "bucket", key).sortWithinPartitions("bucket", *sort_by, key)
-    writer = out.write.mode("overwrite").partitionBy("bucket")
-    if replace_touched_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    out.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
@@ -67,26 +63,35 @@ def upsert(
     version: str,
     buckets: int = DEFAULT_BUCKETS,
     sort_by: Sequence[str] = (),
+    landed: bool = False,
 ) -> int:
     """Merge ``batch`` into the keyed table at ``path``; returns buckets rewritten.
 
     Per key the row with the greatest ``version`` wins, whether it is stored
-    or new; an older delivery never replaces a newer one.
+    or new; an older delivery never replaces a newer one.  ``landed`` says that
+    the batch is read from files as it is, so reading it twice costs less than
+    keeping a copy.
     """
     cols = batch.columns
-    incoming = latest_version(batch, key, version).withColumn("bucket", bucket_of(F.col(key), buckets))
-    incoming = cut_lineage(incoming)
+    incoming = batch.withColumn("bucket", bucket_of(F.col(key), buckets))
+    if not landed:
+        incoming = cut_lineage(incoming)
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return 0
     stored = read_keyed(spark, path)
+    both = incoming.select(*cols, "bucket")
     if stored is not None:
-        old = stored.where(F.col("bucket").isin(touched)).select(*cols, "bucket")
-        both = old.unionByName(incoming.select(*cols, "bucket"))
-    else:
-        both = incoming.select(*cols, "bucket")
-    merged = latest_version(both.drop("bucket"), key, version).withColumn("bucket", bucket_of(F.col(key), buckets))
-    write_buckets(cut_lineage(merged), path, key, sort_by, replace_touched_only=True)
+        both = stored.where(F.col("bucket").isin(touched)).select(*cols, "bucket").unionByName(both)
+    # Slices of a bucket are merged, sorted and written where one shuffle has put them.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(F.lit("slice"), key), F.lit(math.ceil(2 * parts / buckets)))
+    slices = both.withColumn("_slice", part).repartition(parts, "bucket", "_slice")
+    newest = F.row_number().over(Window.partitionBy("bucket", "_slice", key).orderBy(F.col(version).desc()))
+    merged = slices.withColumn("_latest", newest).where("_latest = 1").select(*cols, "bucket")
+    # Spark puts the new bucket folders in place once all of them are written.
+    writer = merged.sortWithinPartitions("bucket", *sort_by, key).write.mode("overwrite").partitionBy("bucket")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     return len(touched)
 
 
