@@ -31,14 +31,20 @@ def apply_pause_batch(spark: SparkSession, ledger_path: str, pauses_path: str, b
 
 
 def start_inactivity_alerts(
-    spark: SparkSession, landing_dir: str, ledger_path: str, pauses_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    ledger_path: str,
+    pauses_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep long pauses up to date from landing bet deliveries; ``read_alerts`` turns them into alerts."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         apply_pause_batch(spark, ledger_path, pauses_path, batch, epoch)
 
-    return run_batches(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
+    return run_batches(wager_stream(spark, landing_dir, files_per_batch), handle, checkpoint, available_now)
 
 
 def read_alerts(spark: SparkSession, pauses_path: str, as_of: _dt.datetime = AS_OF) -> DataFrame:

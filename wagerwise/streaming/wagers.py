@@ -22,7 +22,9 @@ def wager_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
 
 def merge_ledger_batch(spark: SparkSession, ledger_path: str, batch: DataFrame) -> None:
     """Upsert one batch of deliveries into the current ledger table."""
-    upsert(spark, ledger_path, batch.select(*LEDGER_COLUMNS), "transaction_id", "loaded_at", sort_by=["customer_id"])
+    upsert(
+        spark, ledger_path, batch.select(*LEDGER_COLUMNS), "transaction_id", "loaded_at", sort_by=["customer_id"], landed=True
+    )
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -38,14 +40,19 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool
 
 
 def start_ledger_ingest(
-    spark: SparkSession, landing_dir: str, ledger_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    ledger_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep the current ledger table up to date from landing bet deliveries."""
 
     def handle(batch: DataFrame, _epoch: int) -> None:
         merge_ledger_batch(spark, ledger_path, batch)
 
-    return run_batches(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
+    return run_batches(wager_stream(spark, landing_dir, files_per_batch), handle, checkpoint, available_now)
 
 
 def start_customer_aggregates(
@@ -55,6 +62,7 @@ def start_customer_aggregates(
     aggregates_path: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Per-customer bet aggregates kept current, corrections retracting old versions.
 
@@ -68,7 +76,7 @@ def start_customer_aggregates(
             spark, ledger_path, f"{aggregates_path}/state", f"{aggregates_path}/sports", batch, epoch
         )
 
-    return run_batches(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
+    return run_batches(wager_stream(spark, landing_dir, files_per_batch), handle, checkpoint, available_now)
 
 
 def read_customer_aggregates(spark: SparkSession, aggregates_path: str) -> DataFrame:
@@ -82,6 +90,7 @@ def start_monthly_activity(
     monthly_path: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Monthly activity kept current; late bets and corrections land in their month.
 
@@ -92,7 +101,7 @@ def start_monthly_activity(
     def handle(batch: DataFrame, epoch: int) -> None:
         D.apply_month_batch(spark, ledger_path, f"{monthly_path}/state", f"{monthly_path}/members", batch, epoch)
 
-    return run_batches(wager_stream(spark, landing_dir), handle, checkpoint, available_now)
+    return run_batches(wager_stream(spark, landing_dir, files_per_batch), handle, checkpoint, available_now)
 
 
 def read_monthly_activity(spark: SparkSession, monthly_path: str) -> DataFrame:
