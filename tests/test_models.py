@@ -44,6 +44,17 @@ def test_exact_neighbours_match_brute_force(prepared, train_pdf, block, monkeypa
         assert np.allclose(got[cid], np.sort(d[i])[:5])
 
 
+def test_neighbour_search_asks_cells_in_portions(spark, monkeypatch):
+    import wagerwise.operators.oversample as OV
+
+    monkeypatch.setattr(OV, "BLOCK", 5)
+    monkeypatch.setattr(OV, "PORTION", 3)
+    points = spark.range(60).select("id", F.array(F.pow(F.col("id").cast("double"), 1.5)).alias("v"))
+    x = np.arange(60) ** 1.5
+    for r in nearest_neighbours(points, 3).collect():
+        assert np.allclose([n["d"] for n in r["nbrs"]], np.sort(np.abs(x - x[r["id"]]))[1:4])
+
+
 def test_approximate_neighbours_are_mostly_among_the_ten_nearest(prepared, train_pdf):
     ids, _, d = _brute_force(train_pdf, 1)
     pts = prepared.scaled.where("split = 'train' AND churned = 1").select(
