@@ -19,43 +19,37 @@ micro-batch id, so reapplying a batch after a failure gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerwise.functions.columns import month_label
-from wagerwise.operators.ledger import LEDGER_COLUMNS, latest_version
+from wagerwise.operators.ledger import LEDGER_COLUMNS
 from wagerwise.operators.upsert import bucket_of, current_rows, read_keyed, upsert
+from wagerwise.sources.tables import SCHEMAS
 from wagerwise.workspace import cut_lineage
 
 MONEY = "decimal(20,2)"
 MAX_LITERAL_IDS = 10_000
 
 
-def ledger_changes(spark: SparkSession, ledger_path: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(effective, replaced) rows of a delivery batch against the stored ledger.
+def ledger_changes(spark: SparkSession, ledger_path: str, batch: DataFrame) -> DataFrame:
+    """Rows that a delivery batch changes in the stored ledger, by ``change``.
 
     ``effective``: batch rows that become current (new ids, or a later
     ``loaded_at`` than stored).  ``replaced``: the stored rows they supersede.
     Only the stored buckets holding the batch's ids are read.
     """
-    incoming = latest_version(batch.select(*LEDGER_COLUMNS), "transaction_id", "loaded_at")
-    incoming = cut_lineage(incoming.withColumn("bucket", bucket_of(F.col("transaction_id"))))
+    new = batch.select(*LEDGER_COLUMNS, F.lit(True).alias("_new"))
     stored = read_keyed(spark, ledger_path)
-    if stored is None:
-        empty = incoming.limit(0).drop("bucket")
-        return incoming.drop("bucket"), empty
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    old = stored.where(F.col("bucket").isin(touched)).select(*LEDGER_COLUMNS)
-    new_at = incoming.select("transaction_id", F.col("loaded_at").alias("_new_at"))
-    replaced = old.join(new_at, "transaction_id").where(F.col("loaded_at") < F.col("_new_at")).drop("_new_at")
-    old_at = old.select("transaction_id", F.col("loaded_at").alias("_old_at"))
-    effective = (
-        incoming.drop("bucket")
-        .join(old_at, "transaction_id", "left")
-        .where(F.col("_old_at").isNull() | (F.col("_old_at") < F.col("loaded_at")))
-        .drop("_old_at")
-    )
-    return cut_lineage(effective), cut_lineage(replaced)
+    both = new
+    if stored is not None:
+        touched = [r[0] for r in new.select(bucket_of(F.col("transaction_id"))).distinct().collect()]
+        both = stored.where(F.col("bucket").isin(touched)).select(*LEDGER_COLUMNS, F.lit(False).alias("_new")).unionByName(new)
+    # Of equal versions the stored one comes first, so a repeated delivery changes nothing.
+    order = Window.partitionBy("transaction_id").orderBy(F.col("loaded_at").desc(), "_new")
+    ranked = both.withColumn("_rank", F.row_number().over(order)).withColumn("_newer", F.first("_new").over(order))
+    changed = ranked.where(F.when(F.col("_new"), F.col("_rank") == 1).otherwise(F.col("_newer")))
+    return changed.select(*LEDGER_COLUMNS, F.when(F.col("_new"), "effective").otherwise("replaced").alias("change"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -73,11 +67,11 @@ def logged_changes(
     its deltas are the same even though the ledger may already hold it.
     """
     path = f"{log_path}/epoch={epoch}"
-    if not (_exists(spark, f"{path}/effective/_SUCCESS") and _exists(spark, f"{path}/replaced/_SUCCESS")):
-        effective, replaced = ledger_changes(spark, ledger_path, batch)
-        effective.write.mode("overwrite").parquet(f"{path}/effective")
-        replaced.write.mode("overwrite").parquet(f"{path}/replaced")
-    return spark.read.parquet(f"{path}/effective"), spark.read.parquet(f"{path}/replaced")
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        ledger_changes(spark, ledger_path, batch).write.mode("overwrite").partitionBy("change").parquet(path)
+    changes = spark.read.schema(f"{SCHEMAS['wagers'].toDDL()}, change string").parquet(path)
+    effective, replaced = (changes.where(F.col("change") == c).select(*LEDGER_COLUMNS) for c in ("effective", "replaced"))
+    return effective, replaced
 
 
 def _base(stored: DataFrame | None, keys: DataFrame, key: str | list[str], cols: tuple[str, ...], epoch: int) -> DataFrame | None:
@@ -260,7 +254,7 @@ def apply_customer_batch(
     )
     upsert(spark, state_path, _with_prev(state, base, "customer_id", state_cols, epoch), "customer_id", "_epoch")
     # The ledger is updated last; a replay finds the logged changes above.
-    upsert(spark, ledger_path, effective, "transaction_id", "loaded_at", sort_by=["customer_id"])
+    upsert(spark, ledger_path, effective, "transaction_id", "loaded_at", sort_by=["customer_id"], landed=True)
 
 
 def read_customer_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -333,7 +327,7 @@ def apply_month_batch(
         *state.columns, F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers")
     )
     upsert(spark, state_path, state, "month", "_epoch")
-    upsert(spark, ledger_path, effective, "transaction_id", "loaded_at", sort_by=["customer_id"])
+    upsert(spark, ledger_path, effective, "transaction_id", "loaded_at", sort_by=["customer_id"], landed=True)
 
 
 def read_month_state(spark: SparkSession, state_path: str) -> DataFrame:
