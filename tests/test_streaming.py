@@ -52,3 +52,18 @@ def test_month_state_survives_a_replayed_batch(spark, batches):
     got = D.read_month_state(spark, f"{root}/state")
     expected = monthly_activity(current_ledger(wagers))
     assert not oracle.compare(_rows(got), _rows(expected), rel=1e-9)
+
+
+def test_a_batch_logs_only_what_it_changes(spark, batches):
+    wagers, parts = batches
+    root = output_path(spark, "test-stream", uuid.uuid4().hex[:8])
+    logged = []
+    for epoch, part in enumerate([*parts, parts[0]]):
+        effective, replaced = D.logged_changes(spark, f"{root}/ledger", part, epoch)
+        logged.append((effective.count(), replaced.count()))
+    expected = current_ledger(wagers)
+    assert _rows(D.logged_ledger(spark, f"{root}/ledger", 3)) == _rows(expected)
+    # Nothing stored is written again, and deliveries that are known add nothing.
+    assert logged[3] == (0, 0)
+    assert sum(new - old for new, old in logged) == expected.count()
+    assert all(new <= part.select("transaction_id").distinct().count() for (new, _), part in zip(logged, parts))

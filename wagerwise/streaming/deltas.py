@@ -24,32 +24,15 @@ from pyspark.sql import functions as F
 
 from wagerwise.functions.columns import month_label
 from wagerwise.operators.ledger import LEDGER_COLUMNS
-from wagerwise.operators.upsert import bucket_of, current_rows, read_keyed, upsert
+from wagerwise.operators.upsert import current_rows, read_keyed, upsert
 from wagerwise.sources.tables import SCHEMAS
 from wagerwise.workspace import cut_lineage
 
 MONEY = "decimal(20,2)"
 MAX_LITERAL_IDS = 10_000
 
-
-def ledger_changes(spark: SparkSession, ledger_path: str, batch: DataFrame) -> DataFrame:
-    """Rows that a delivery batch changes in the stored ledger, by ``change``.
-
-    ``effective``: batch rows that become current (new ids, or a later
-    ``loaded_at`` than stored).  ``replaced``: the stored rows they supersede.
-    Only the stored buckets holding the batch's ids are read.
-    """
-    new = batch.select(*LEDGER_COLUMNS, F.lit(True).alias("_new"))
-    stored = read_keyed(spark, ledger_path)
-    both = new
-    if stored is not None:
-        touched = [r[0] for r in new.select(bucket_of(F.col("transaction_id"))).distinct().collect()]
-        both = stored.where(F.col("bucket").isin(touched)).select(*LEDGER_COLUMNS, F.lit(False).alias("_new")).unionByName(new)
-    # Of equal versions the stored one comes first, so a repeated delivery changes nothing.
-    order = Window.partitionBy("transaction_id").orderBy(F.col("loaded_at").desc(), "_new")
-    ranked = both.withColumn("_rank", F.row_number().over(order)).withColumn("_newer", F.first("_new").over(order))
-    changed = ranked.where(F.when(F.col("_new"), F.col("_rank") == 1).otherwise(F.col("_newer")))
-    return changed.select(*LEDGER_COLUMNS, F.when(F.col("_new"), "effective").otherwise("replaced").alias("change"))
+#: Superseded versions that are sent to the stored rows; for more, both sides are shuffled.
+BROADCAST_VERSIONS = 1_000_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -58,20 +41,61 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def logged_changes(
-    spark: SparkSession, ledger_path: str, log_path: str, batch: DataFrame, epoch: int
-) -> tuple[DataFrame, DataFrame]:
-    """``ledger_changes`` recorded once per micro-batch before anything is updated.
+def _logged(spark: SparkSession, ledger_path: str, change: str, until: int) -> DataFrame:
+    """Rows of one kind of change that the micro-batches before ``until`` logged."""
+    rows = spark.read.schema(f"{SCHEMAS['wagers'].toDDL()}, epoch int, change string").option("basePath", ledger_path)
+    return rows.parquet(f"{ledger_path}/epoch=*/change={change}").where(F.col("epoch") < until).select(*LEDGER_COLUMNS)
+
+
+def _these_versions(ledger: DataFrame, versions: DataFrame, how: str) -> DataFrame:
+    """Ledger rows that are (``left_semi``) or are not (``left_anti``) among ``versions``."""
+    keys = versions.select(F.col("transaction_id").alias("_id"), F.col("loaded_at").alias("_at"))
+    same = F.col("transaction_id").eqNullSafe(F.col("_id")) & F.col("loaded_at").eqNullSafe(F.col("_at"))
+    return ledger.join(keys, same, how)
+
+
+def logged_ledger(spark: SparkSession, ledger_path: str, epoch: int) -> DataFrame:
+    """The current ledger after micro-batch ``epoch``."""
+    effective, replaced = (_logged(spark, ledger_path, change, epoch + 1) for change in ("effective", "replaced"))
+    return _these_versions(effective, replaced, "left_anti")
 
-    A replayed batch (after a failure part-way through) reuses the record, so
-    its deltas are the same even though the ledger may already hold it.
+
+def newest_deliveries(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows that become current: new ids, or a later ``loaded_at`` than stored.
+
+    ``replaces`` holds the ``loaded_at`` of the stored version that a row supersedes.
+    Of stored rows only id and version are compared, so little of the ledger moves.
+    """
+    facts = F.struct(*[c for c in LEDGER_COLUMNS if c not in ("transaction_id", "loaded_at")])
+    new = batch.select("transaction_id", "loaded_at", facts.alias("new"))
+    known = stored.select("transaction_id", "loaded_at", F.lit(None).cast(new.schema["new"].dataType).alias("new"))
+    versions = Window.partitionBy("transaction_id")
+    # Of equal versions the stored one comes first, so a repeated delivery changes nothing.
+    rank = F.row_number().over(versions.orderBy(F.col("loaded_at").desc(), F.col("new").isNotNull()))
+    before = F.max(F.when(F.col("new").isNull(), F.struct("loaded_at"))).over(versions)
+    ranked = known.unionByName(new).select("*", rank.alias("_rank"), before.alias("replaces"))
+    return ranked.where("_rank = 1 and new is not null").select("transaction_id", "loaded_at", "new.*", "replaces")
+
+
+def logged_changes(spark: SparkSession, ledger_path: str, batch: DataFrame, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """Log what a delivery batch changes in the ledger: its ``effective`` rows and the stored rows ``replaced``.
+
+    The log is the ledger (``logged_ledger``): a batch adds its own folder and
+    rewrites nothing.  A replayed batch (after a failure part-way through) reuses
+    its folder, so its deltas are the same.
     """
-    path = f"{log_path}/epoch={epoch}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        ledger_changes(spark, ledger_path, batch).write.mode("overwrite").partitionBy("change").parquet(path)
-    changes = spark.read.schema(f"{SCHEMAS['wagers'].toDDL()}, change string").parquet(path)
-    effective, replaced = (changes.where(F.col("change") == c).select(*LEDGER_COLUMNS) for c in ("effective", "replaced"))
-    return effective, replaced
+    path = f"{ledger_path}/epoch={epoch}"
+    effective, replaced = f"{path}/change=effective", f"{path}/change=replaced"
+    if not _exists(spark, f"{replaced}/_SUCCESS"):
+        first = not _exists(spark, ledger_path)
+        stored = batch.select(*LEDGER_COLUMNS).where(F.lit(False)) if first else _logged(spark, ledger_path, "effective", epoch)
+        newest_deliveries(stored, batch).write.mode("overwrite").parquet(effective)
+        old = spark.read.parquet(effective).where("replaces is not null").select("transaction_id", "replaces.loaded_at")
+        if old.count() <= BROADCAST_VERSIONS:
+            old = F.broadcast(old)
+        _these_versions(stored, old, "left_semi").write.mode("overwrite").parquet(replaced)
+    rows = spark.read.schema(SCHEMAS["wagers"])
+    return rows.parquet(effective).select(*LEDGER_COLUMNS), rows.parquet(replaced).select(*LEDGER_COLUMNS)
 
 
 def _base(stored: DataFrame | None, keys: DataFrame, key: str | list[str], cols: tuple[str, ...], epoch: int) -> DataFrame | None:
@@ -145,9 +169,8 @@ def _extremes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _read_ledger_for(spark: SparkSession, ledger_path: str, ids: DataFrame) -> DataFrame:
-    """Current ledger rows of the given customers; a short id list is pushed to the scan."""
-    ledger = current_rows(spark, ledger_path).select(*LEDGER_COLUMNS)
+def _of_customers(ledger: DataFrame, ids: DataFrame) -> DataFrame:
+    """Ledger rows of the given customers; a short id list is pushed to the scan."""
     n = ids.count()
     if n <= MAX_LITERAL_IDS:
         values = [r["customer_id"] for r in ids.collect()]
@@ -173,7 +196,7 @@ def apply_customer_batch(
     spark: SparkSession, ledger_path: str, state_path: str, sports_path: str, batch: DataFrame, epoch: int
 ) -> None:
     """Fold one delivery batch into the per-customer aggregate state (and the ledger)."""
-    effective, replaced = logged_changes(spark, ledger_path, f"{state_path}_log", batch, epoch)
+    effective, replaced = logged_changes(spark, ledger_path, batch, epoch)
     signed = _signed(effective, replaced)
 
     # Distinct sports: per (customer, sport) row counts.
@@ -225,13 +248,9 @@ def apply_customer_batch(
         F.greatest(F.col("s_max_balance").cast("decimal(10,2)"), F.col("max_balance")).alias("max_balance"),
     )
     # Customers whose extremes may have lost a value: recompute extremes from
-    # their current rows (stored rows not replaced, plus the effective ones).
+    # their current rows.
     if dirty.take(1):
-        stored_rows = _read_ledger_for(spark, ledger_path, dirty).join(
-            effective.select("transaction_id"), "transaction_id", "left_anti"
-        )
-        current = stored_rows.unionByName(effective.join(dirty, "customer_id", "left_semi"))
-        fresh = _extremes(current)
+        fresh = _extremes(_of_customers(logged_ledger(spark, ledger_path, epoch), dirty))
         ext_cols = ["max_stake", "first_bet_date", "last_bet_date", "final_key", "min_balance", "max_balance"]
         flagged = dirty.select("customer_id", F.lit(True).alias("_dirty"))
         state = state.join(flagged, "customer_id", "left").join(
@@ -253,8 +272,6 @@ def apply_customer_batch(
         *state.columns, F.coalesce("unique_sports", F.lit(0)).cast("bigint").alias("unique_sports")
     )
     upsert(spark, state_path, _with_prev(state, base, "customer_id", state_cols, epoch), "customer_id", "_epoch")
-    # The ledger is updated last; a replay finds the logged changes above.
-    upsert(spark, ledger_path, effective, "transaction_id", "loaded_at", sort_by=["customer_id"], landed=True)
 
 
 def read_customer_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -282,7 +299,7 @@ def apply_month_batch(
     spark: SparkSession, ledger_path: str, state_path: str, members_path: str, batch: DataFrame, epoch: int
 ) -> None:
     """Fold one delivery batch into the monthly activity state (and the ledger)."""
-    effective, replaced = logged_changes(spark, ledger_path, f"{state_path}_log", batch, epoch)
+    effective, replaced = logged_changes(spark, ledger_path, batch, epoch)
     signed = _signed(effective, replaced).withColumn("month", month_label("bet_date"))
     member_delta = signed.groupBy("month", "customer_id").agg(F.sum("_sign").alias("_d"))
     _member_counts(spark, members_path, member_delta, ["month", "customer_id"], epoch)
@@ -327,7 +344,6 @@ def apply_month_batch(
         *state.columns, F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers")
     )
     upsert(spark, state_path, state, "month", "_epoch")
-    upsert(spark, ledger_path, effective, "transaction_id", "loaded_at", sort_by=["customer_id"], landed=True)
 
 
 def read_month_state(spark: SparkSession, state_path: str) -> DataFrame:

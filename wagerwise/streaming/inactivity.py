@@ -21,7 +21,7 @@ def apply_pause_batch(spark: SparkSession, ledger_path: str, pauses_path: str, b
     Pauses follow from the merged ledger alone, so late bets move or withdraw them,
     and a batch applied again after a failure gives the same rows.
     """
-    effective, replaced = logged_changes(spark, ledger_path, f"{pauses_path}_log", batch, epoch)
+    effective, replaced = logged_changes(spark, f"{pauses_path}_log", batch, epoch)
     merge_ledger_batch(spark, ledger_path, batch)
     changed = effective.select("customer_id").unionByName(replaced.select("customer_id")).distinct()
     bets = read_ledger(spark, ledger_path).select("customer_id", "bet_date").join(changed, "customer_id", "left_semi")
