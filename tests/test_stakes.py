@@ -77,10 +77,13 @@ def test_late_bets_withdraw_alerts(spark):
     alerts = lambda: sorted((r[0], r[1], r[3]) for r in read_alerts(spark, f"{root}/pauses", START + 100 * DAY).collect())
     apply(batch((1, 1, START, START), (2, 1, START + 80 * DAY, START + 80 * DAY), (3, 2, START, START)), 0)
     assert alerts() == [(1, START, START + 80 * DAY), (2, START, None)]
+    stored = set(spark.read.parquet(f"{root}/ledger").inputFiles())
     late = batch((4, 1, START + 40 * DAY, START + 81 * DAY), (3, 3, START + 99 * DAY, START + 99 * DAY))
     for _ in range(2):  # applied again, as after a failure
         apply(late, 1)
         assert alerts() == []
+    # A batch adds to the stored ledger and rewrites nothing.
+    assert stored < set(spark.read.parquet(f"{root}/ledger").inputFiles())
 
 
 def test_calibration_is_the_best_rising_function(spark):

@@ -11,20 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from wagerwise.functions.constants import AS_OF
 from wagerwise.operators.pauses import inactivity_alerts, long_pauses
 from wagerwise.operators.upsert import current_rows, upsert
-from wagerwise.streaming.deltas import logged_changes
-from wagerwise.streaming.wagers import merge_ledger_batch, read_ledger, run_batches, wager_stream
+from wagerwise.streaming.deltas import logged_changes, logged_ledger
+from wagerwise.streaming.wagers import run_batches, wager_stream
 
 
 def apply_pause_batch(spark: SparkSession, ledger_path: str, pauses_path: str, batch: DataFrame, epoch: int) -> None:
-    """Merge a batch of deliveries and work out the pauses of the customers whose bets it changes.
+    """Add a batch of deliveries to the ledger and work out the pauses of the customers whose bets it changes.
 
     Pauses follow from the merged ledger alone, so late bets move or withdraw them,
     and a batch applied again after a failure gives the same rows.
     """
-    effective, replaced = logged_changes(spark, f"{pauses_path}_log", batch, epoch)
-    merge_ledger_batch(spark, ledger_path, batch)
+    effective, replaced = logged_changes(spark, ledger_path, batch, epoch)
     changed = effective.select("customer_id").unionByName(replaced.select("customer_id")).distinct()
-    bets = read_ledger(spark, ledger_path).select("customer_id", "bet_date").join(changed, "customer_id", "left_semi")
+    bets = logged_ledger(spark, ledger_path, epoch).select("customer_id", "bet_date").join(changed, "customer_id", "left_semi")
     # Customers whose only bets moved to someone else keep a row without a last bet.
     rows = changed.join(long_pauses(bets), "customer_id", "left")
     upsert(spark, pauses_path, rows.withColumn("epoch", F.lit(epoch)), "customer_id", "epoch")
