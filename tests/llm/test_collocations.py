@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
+
 from wagerwise.llm import jobs
-from wagerwise.llm.collocations import collocations
+from wagerwise.llm.collocations import Phrases, collocations
 
 UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
@@ -60,3 +62,10 @@ def test_longer_phrases_and_other_limits(spark):
     got = collocations(docs, longest=5, least=4, top=7)
     assert sorted(tuple(r) for r in got.collect()) == _expected(rows, longest=5, least=4, top=7)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_phrases_of_a_block_are_listed_compactly():
+    rows = pd.DataFrame({"lang": ["en"] * 50, "chunk": ["one two three four\tfive six"] * 50, "n": 1})
+    found = Phrases(rows, 3)
+    assert len(found.keys) == 50 * 4 * 3
+    assert sum(a.nbytes for a in (found.keys, found.starts, found.sizes, found.rows)) <= 17 * len(found.keys)

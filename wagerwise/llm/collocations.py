@@ -75,7 +75,7 @@ class Phrases:
         own = np.array([c.partition("\t")[0].count(" ") + 1 for c in rows["chunk"]], np.int64)
         self.words = " ".join(plain).split(" ")
         lengths = np.array([p.count(" ") + 1 for p in plain], np.int64)
-        row = np.repeat(np.arange(len(rows)), lengths)
+        row = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
         end = np.cumsum(lengths)[row]
         place = np.arange(len(row))
         mine = place < end - lengths[row] + own[row]
@@ -85,8 +85,8 @@ class Phrases:
             whole = np.flatnonzero((mine & (place + size <= end))[: max(0, len(row) - size + 1)])
             key = mix(joined(hashes, tuple(range(size)))[whole] ^ lang[row[whole]])
             keys.append((key >> np.uint64(64 - KEY_BITS)).astype(np.int64))
-            starts.append(whole)
-            sizes.append(np.full(len(whole), size))
+            starts.append(whole.astype(np.int32))
+            sizes.append(np.full(len(whole), size, np.int8))
         self.keys, self.starts, self.sizes = map(np.concatenate, (keys, starts, sizes))
         self.rows = row[self.starts]
 
@@ -141,8 +141,13 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _blocks(batches):
             found = Phrases(rows, longest)
-            keys, where = np.unique(found.keys, return_inverse=True)
-            sums = np.minimum(np.bincount(where, rows["n"].to_numpy()[found.rows], len(keys)), least)
+            keys, weights = found.keys, rows["n"].to_numpy()[found.rows]
+            # The words take more memory than all that follows.
+            del found
+            order = np.argsort(keys)
+            keys, weights = keys[order], weights[order]
+            first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+            keys, sums = keys[first], np.minimum(np.add.reduceat(weights, first), least)
             # Sorted keys travel as differences, in as many ranges as there are buckets.
             cuts = np.searchsorted(keys, [(i << KEY_BITS) // buckets for i in range(1, buckets)])
             yield pd.DataFrame(
